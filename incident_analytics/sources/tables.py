@@ -174,3 +174,64 @@ def read_table(
     if alphabetical:
         df = df.select(*sorted(df.columns))
     return df
+
+
+# --------------------------------------------------------------------------- versioned tables
+# A versioned table is a folder of complete snapshots, ``<root>/snapshot-<n>-<tag>``.
+# A snapshot counts only once its write job has committed (Spark's ``_SUCCESS``
+# marker), so readers never see a half-written table: a stopped run leaves the
+# previous snapshot as the current one, and a restart writes a fresh snapshot.
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def list_snapshots(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
+    """``(number, tag, committed)`` for every snapshot folder under ``root``, oldest first."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("snapshot-"):
+            number, _, tag = name[len("snapshot-"):].partition("-")
+            if number.isdigit():
+                done = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+                out.append((int(number), tag, done))
+    return sorted(out)
+
+
+def current_snapshot(spark: SparkSession, root: str) -> tuple[str, str] | None:
+    """``(path, tag)`` of the newest committed snapshot, or None."""
+    done = [(n, t) for n, t, ok in list_snapshots(spark, root) if ok]
+    if not done:
+        return None
+    n, t = done[-1]
+    return f"{root.rstrip('/')}/snapshot-{n:08d}-{t}", t
+
+
+def write_snapshot(df: DataFrame, root: str, tag: str) -> str:
+    """Write ``df`` as a new snapshot numbered after every existing folder; returns its path."""
+    spark = df.sparkSession
+    taken = [n for n, _, _ in list_snapshots(spark, root)]
+    n = (max(taken) + 1) if taken else 1
+    path = f"{root.rstrip('/')}/snapshot-{n:08d}-{tag}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def input_fingerprint(spark: SparkSession, dfs: list[DataFrame]) -> str:
+    """A short digest of the files behind ``dfs`` (paths, sizes, modification times).
+
+    Reads only file metadata, so it identifies a batch of input without a job.
+    """
+    parts = []
+    for df in dfs:
+        for f in sorted(df.inputFiles()):
+            fs, p = _fs(spark, f)
+            st = fs.getFileStatus(p)
+            parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
