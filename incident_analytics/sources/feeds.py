@@ -111,12 +111,12 @@ def read_outcomes_csv(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- typed records
 
-def to_incidents(street: DataFrame) -> DataFrame:
+def to_incidents(street: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Street rows as crime records.
 
     Keeps and renames six columns: the district comes from the file name, the two
     coordinates are read as doubles (a non-number fails the job), and nothing else
-    is changed, trimmed or filled.
+    is changed, trimmed or filled. Columns named in ``extra`` are carried along.
     """
     require(street, STREET_REQUIRED, label="street feed")
     return street.select(
@@ -126,6 +126,7 @@ def to_incidents(street: DataFrame) -> DataFrame:
         strict_double("longitude", "longitude").alias("longitude"),
         F.col("crime_type").alias("crimeType"),
         F.col("last_outcome_category").alias("lastOutcome"),
+        *[F.col(c) for c in extra],
     )
 
 
