@@ -69,8 +69,7 @@ def export_tables(
     out = out or tables.job_dir(spark, job, tables_dir)
     street = tables.read_street_table(spark, tables_dir)
     outcomes = tables.read_outcome_table(spark, tables_dir)
-    inputs = [tables.table_path(tables_dir, tables.STREET_TABLE), tables.table_path(tables_dir, tables.OUTCOME_TABLE)]
-    return export(spark, street, outcomes, out, inputs, format=format, keep=keep)
+    return export(spark, street, outcomes, out, [tables_dir], format=format, keep=keep)
 
 
 def export_csv_feeds(

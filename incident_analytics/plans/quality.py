@@ -236,8 +236,7 @@ def quarantine(
 def quarantine_bad_headers(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Set aside the rows of files whose header fails the check, and report what was set aside."""
     out = out or tables.job_dir(spark, "quarantine", tables_dir)
-    inputs = [tables.table_path(tables_dir, t) for t in (tables.STREET_TABLE, tables.OUTCOME_TABLE, tables.FILES_TABLE)]
-    tables.check_output_location(out, inputs)
+    tables.check_output_location(out, [tables_dir])
     return quarantine(
         spark, _street(spark, tables_dir), _outcomes(spark, tables_dir), tables.read_feed_files(spark, tables_dir), out
     )

@@ -54,8 +54,7 @@ def upsert(
 def monthly_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Merge the feeds in ``tables_dir`` into its published table (``crime_records``)."""
     root = root or tables.job_dir(spark, "published", tables_dir)
-    tables.check_output_location(root, [tables.table_path(tables_dir, t) for t in
-                                        (tables.STREET_TABLE, tables.OUTCOME_TABLE, tables.RECORDS_TABLE)])
+    tables.check_output_location(root, [tables_dir])
     street = tables.read_street_table(spark, tables_dir)
     outcomes = tables.read_outcome_table(spark, tables_dir)
     published = tables.read_records_table(spark, tables_dir)

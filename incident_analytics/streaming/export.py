@@ -120,7 +120,7 @@ def read_published(spark: SparkSession, out: str) -> DataFrame:
     fs, p = tables._fs(spark, f"{out}/table")
     if not fs.exists(p):
         return spark.createDataFrame([], RECORD_SCHEMA)
-    return spark.read.parquet(f"{out}/table").select(*RECORD_COLUMNS)
+    return spark.read.schema(RECORD_SCHEMA).parquet(f"{out}/table").select(*RECORD_COLUMNS)
 
 
 def stream_export_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,6 +128,6 @@ def stream_export_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = tables.job_dir(spark, "stream_export", tables_dir)
     street = tables.table_path(tables_dir, tables.STREET_TABLE)
     outcomes = tables.table_path(tables_dir, tables.OUTCOME_TABLE)
-    tables.check_output_location(out, [street, outcomes])
+    tables.check_output_location(out, [tables_dir])
     run_until_consumed(start_export_stream(spark, street, outcomes, out))
     return read_published(spark, out)

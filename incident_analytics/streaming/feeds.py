@@ -33,6 +33,15 @@ def _as_stream_path(spark: SparkSession, path: str) -> str:
     return f"{head}[{last}]"
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    fs, p = tables._fs(spark, path)
+    if not fs.exists(p):
+        return False
+    if not fs.getFileStatus(p).isDirectory():
+        return True
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
+
+
 def read_stream(
     spark: SparkSession,
     path: str,
@@ -43,10 +52,10 @@ def read_stream(
 ) -> DataFrame:
     """A stream of the Parquet rows under ``path``.
 
-    When ``required`` is given, the files' own columns are checked once at start, so
-    a feed missing a required column fails before the stream begins.
+    When ``required`` is given, the columns of the files present at start are
+    checked, so a feed missing a required column fails before the stream begins.
     """
-    if required is not None:
+    if required is not None and _has_files(spark, path):
         require(spark.read.parquet(path), required, label=label)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
