@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from incident_analytics.operators import metrics
-from incident_analytics.plans.export import export_tables
+from incident_analytics.plans.export import EXPORT_INCIDENTS_SQL, export_tables
 
 
 def export_and_report(
@@ -31,3 +31,12 @@ def export_and_report(
 def top_districts_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which ten districts have the most crime rows, starting from the raw feeds."""
     return export_and_report(spark, tables_dir)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# The same result in plain SQL over the raw tables, for the tests.
+
+TOP_DISTRICTS_FROM_FEEDS_SQL = f"""
+SELECT districtName, count(*) AS count FROM ({EXPORT_INCIDENTS_SQL})
+GROUP BY 1 ORDER BY 2 DESC, 1 NULLS FIRST LIMIT 10
+"""
