@@ -1,0 +1 @@
+"""Column expressions shared by the jobs (built-in Spark functions only)."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame building blocks: contracts, reconciliation, measures, header checks, joins."""

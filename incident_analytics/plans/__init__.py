@@ -1,0 +1 @@
+"""The named jobs, each ``job(spark, tables_dir) -> DataFrame``."""

@@ -25,8 +25,10 @@ from incident_analytics.operators.reconcile import apply_outcomes, fill_missing,
 from incident_analytics.sources import tables
 from incident_analytics.sources.feeds import (
     OUTCOME_REQUIRED,
-    STREET_REQUIRED,
     RECORD_COLUMNS,
+    STREET_REQUIRED,
+    read_outcomes_csv,
+    read_street_csv,
     to_incidents,
     to_outcomes,
 )
@@ -76,8 +78,6 @@ def export_csv_feeds(
     spark: SparkSession, root: str, out: str | None = None, format: str = "parquet", keep: str = "all"
 ) -> DataFrame:
     """Export straight from a download root of monthly CSV files."""
-    from incident_analytics.sources.feeds import read_outcomes_csv, read_street_csv
-
     out = out or f"{root.rstrip('/')}-published"
     return export(
         spark, read_street_csv(spark, root), read_outcomes_csv(spark, root), out, [root], format=format, keep=keep

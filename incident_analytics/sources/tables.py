@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import tempfile
@@ -123,14 +124,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(base + "/checkpoints")
 
 
+@functools.lru_cache(maxsize=1)
+def build_id() -> str:
+    """A digest of this library's source files.
+
+    Default output folders include it, so streaming progress, snapshots and exports
+    written by one build of the library are never resumed or read by another whose
+    jobs may lay them out differently.
+    """
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha256()
+    for folder, _, files in sorted(os.walk(package)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                h.update(os.path.relpath(os.path.join(folder, name), package).encode())
+                with open(os.path.join(folder, name), "rb") as f:
+                    h.update(f.read())
+    return h.hexdigest()[:12]
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """Stable default output folder for ``job`` over the given inputs.
 
-    The same job over the same inputs always gets the same folder, so a re-run
-    replaces the earlier output instead of adding another copy.
+    The same job over the same inputs, run by the same build of this library,
+    always gets the same folder: a re-run replaces the earlier output, and a
+    restarted stream resumes from its saved progress.
     """
     digest = hashlib.sha256("\n".join(_normalise(i) for i in inputs).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/incident_analytics/{job}/{digest}"
+    return f"{shared_dir(spark)}/incident_analytics/{build_id()}/{job}/{digest}"
 
 
 # --------------------------------------------------------------------------- the published table
@@ -182,7 +203,8 @@ def read_table(
 # marker), so readers never see a half-written table: a stopped run leaves the
 # previous snapshot as the current one, and a restart writes a fresh snapshot.
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -190,7 +212,7 @@ def _fs(spark: SparkSession, path: str):
 
 def list_snapshots(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
     """``(number, tag, committed)`` for every snapshot folder under ``root``, oldest first."""
-    fs, p = _fs(spark, root)
+    fs, p = filesystem(spark, root)
     if not fs.exists(p):
         return []
     out = []
@@ -231,7 +253,7 @@ def input_fingerprint(spark: SparkSession, dfs: list[DataFrame]) -> str:
     parts = []
     for df in dfs:
         for f in sorted(df.inputFiles()):
-            fs, p = _fs(spark, f)
+            fs, p = filesystem(spark, f)
             st = fs.getFileStatus(p)
             parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]

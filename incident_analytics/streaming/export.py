@@ -117,7 +117,7 @@ def start_export_stream(
 
 def read_published(spark: SparkSession, out: str) -> DataFrame:
     """The streamed table as it stands (empty before the first batch)."""
-    fs, p = tables._fs(spark, f"{out}/table")
+    fs, p = tables.filesystem(spark, f"{out}/table")
     if not fs.exists(p):
         return spark.createDataFrame([], RECORD_SCHEMA)
     return spark.read.schema(RECORD_SCHEMA).parquet(f"{out}/table").select(*RECORD_COLUMNS)

@@ -26,7 +26,7 @@ from incident_analytics.sources import tables
 
 def _as_stream_path(spark: SparkSession, path: str) -> str:
     """A folder is streamed as is; a single file is named by a one-file glob pattern."""
-    fs, p = tables._fs(spark, path)
+    fs, p = tables.filesystem(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return path
     head, last = path[:-1], path[-1]
@@ -34,7 +34,7 @@ def _as_stream_path(spark: SparkSession, path: str) -> str:
 
 
 def _has_files(spark: SparkSession, path: str) -> bool:
-    fs, p = tables._fs(spark, path)
+    fs, p = tables.filesystem(spark, path)
     if not fs.exists(p):
         return False
     if not fs.getFileStatus(p).isDirectory():

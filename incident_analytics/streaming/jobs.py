@@ -11,7 +11,8 @@ Progress and state are kept in ``<out>/_checkpoint``; a restarted query neither
 loses nor repeats rows. State sizes: the counts keep one row per (month, district);
 the latest-outcome and dedup jobs keep one row per crime id (use the RocksDB state
 store provider for large id sets); the lateness-bounded counts drop state for
-months behind the watermark.
+months behind the watermark. All four are streaming aggregations, which combine
+rows map-side before their shuffle, so a hot key is reduced inside each task.
 """
 
 from __future__ import annotations
@@ -99,20 +100,29 @@ def stream_latest_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- one row per crime id
 
 def start_dedup_crimes(spark: SparkSession, street_path: str, out: str, trigger: dict | None = None) -> StreamingQuery:
-    """Each identified street crime emitted once; seen ids are operator state.
+    """One street row per identified crime id, kept as a table upserted by id.
 
-    Rows go to a Parquet file sink, whose commit log makes the output exactly-once.
+    The kept row is the smallest of the id's rows (all columns compared in order),
+    held as aggregation state, so the result does not depend on arrival order or
+    on restarts. The aggregation combines rows map-side before its shuffle, so an
+    id carried by a large share of all rows is reduced inside each task first.
     """
     street = read_stream(spark, street_path, STREET_SCHEMA)
-    first = street.where(F.col("crime_id").isNotNull()).dropDuplicates(["crime_id"])
-    return _writer(first, out, trigger).outputMode("append").format("parquet").option("path", f"{out}/table").start()
+    first = (
+        street.where(F.col("crime_id").isNotNull())
+        .groupBy("crime_id")
+        .agg(F.min(F.struct(*[F.col(c) for c in STREET_COLUMNS])).alias("r"))
+        .select("r.*")
+    )
+    sink = merge_keyed(f"{out}/table", ["crime_id"])
+    return _writer(first, out, trigger).outputMode("update").foreachBatch(sink).start()
 
 
 def stream_dedup_crimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One street row per distinct crime id, as the street feed streams in."""
     src, out = _paths(spark, tables_dir, "stream_dedup_crimes", tables.STREET_TABLE)
     run_until_consumed(start_dedup_crimes(spark, src, out))
-    return spark.read.schema(STREET_SCHEMA).parquet(f"{out}/table").select(*STREET_COLUMNS)
+    return read_current(spark, f"{out}/table", STREET_SCHEMA).select(*STREET_COLUMNS)
 
 
 # --------------------------------------------------------------------------- lateness bound

@@ -119,7 +119,8 @@ def test_missing_required_column_fails_before_writing(spark, scratch):
     outcomes(spark, []).write.parquet(f"{folder}/outcome_reports.parquet")
     with pytest.raises(SchemaMismatch, match="last_outcome_category"):
         export_plans.export_tables(spark, folder, out=f"{scratch}/out")
-    assert not tables._fs(spark, f"{scratch}/out")[0].exists(tables._fs(spark, f"{scratch}/out")[1])
+    fs, path = tables.filesystem(spark, f"{scratch}/out")
+    assert not fs.exists(path)
 
 
 def test_null_crime_ids_are_spread_over_join_keys(spark):

@@ -61,8 +61,9 @@ def test_counts_and_dedup_survive_restarts(spark, scratch):
     jobs.start_dedup_crimes(spark, s_dir, out_d).awaitTermination()
     counts = {(r.month, r.districtName): r.crimes for r in jobs.read_current(spark, f"{out_c}/table", jobs.COUNTS_SCHEMA).collect()}
     assert counts == {("2018-09", "east-orwin"): 5, ("2018-09", "kelmoor"): 1}
-    ids = sorted(r.crime_id for r in spark.read.parquet(f"{out_d}/table").collect())
-    assert ids == ["c1", "c2", "c3"]
+    kept = jobs.read_current(spark, f"{out_d}/table", jobs.STREET_SCHEMA).collect()
+    assert sorted(r.crime_id for r in kept) == ["c1", "c2", "c3"]
+    assert all(tuple(r) in set(STREET) for r in kept)
 
 
 def test_latest_outcome_does_not_depend_on_arrival_order(spark, scratch):
