@@ -2,9 +2,10 @@
 
 Both run as a short series of Spark jobs over *weighted points*: identical
 coordinates are first collapsed into one point with a row count, so repeated
-places (and the hot district) shrink before any iteration. Only small tables -
-centroids, or the labels of dense grid cells - are carried from one iteration to
-the next, and each is checkpointed to the shared checkpoint folder to cut lineage.
+places (and the hot district) shrink before any iteration, and the points are
+checkpointed once. Between iterations only small state moves: k-means carries its
+centres (k per district), density clustering the labels of dense grid cells,
+checkpointed to the shared checkpoint folder to cut lineage.
 """
 
 from __future__ import annotations
@@ -68,6 +69,13 @@ def _assign(points: DataFrame, centroids: DataFrame, small: bool) -> DataFrame:
 def kmeans_by_district(points: DataFrame, k: int = 5, iterations: int = 10, cell: float = 0.02) -> DataFrame:
     """Weighted k-means (Lloyd's iterations) run separately in every district.
 
+    Each iteration is one distributed pass over the weighted points: every point
+    finds its nearest centre of its own district, and the new centres are weighted
+    means combined map-side. Only the centres - at most k per district, a table whose
+    size is checked before the first pass - travel between iterations, the way
+    MLlib's k-means carries its centres, so the plan does not grow with iterations.
+    Iteration stops early once no centre moves.
+
     Returns ``districtName, cluster, center_lat, center_lon, rows, mean_distance``;
     ``rows`` counts street rows, and a district with fewer than k distinct places
     gets fewer clusters.
@@ -75,19 +83,26 @@ def kmeans_by_district(points: DataFrame, k: int = 5, iterations: int = 10, cell
     spark = points.sparkSession
     tables.ensure_checkpoint_dir(spark)
     points = points.checkpoint()
-    centroids = _initial_centroids(points, k, cell).checkpoint()
-    # One row per district goes to every task; the number of districts is counted once.
-    small = centroids.select("districtName").distinct().count() <= BROADCAST_ROWS
+    first = _initial_centroids(points, k, cell)
+    districts = first.select("districtName").distinct().count()
+    small = districts <= BROADCAST_ROWS
+    schema = "districtName string, cluster int, lat double, lon double"
+    centres = [tuple(r) for r in first.select("districtName", F.col("cluster").cast("int"), "lat", "lon").collect()]
     for _ in range(iterations):
-        assigned = _assign(points, centroids, small)
-        moved = assigned.groupBy("districtName", "cluster").agg(
-            (F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias("lat"),
-            (F.sum(F.col("lon") * F.col("w")) / F.sum("w")).alias("lon"),
-        )
-        # A centroid that attracted no point stays where it was.
-        kept = centroids.join(moved.select("districtName", "cluster"), ["districtName", "cluster"], "left_anti")
-        centroids = moved.unionByName(kept).checkpoint()
-    final = _assign(points, centroids, small)
+        assigned = _assign(points, spark.createDataFrame(centres, schema), small)
+        moved = {
+            (r[0], r[1]): (r[2], r[3])
+            for r in assigned.groupBy("districtName", "cluster").agg(
+                (F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias("lat"),
+                (F.sum(F.col("lon") * F.col("w")) / F.sum("w")).alias("lon"),
+            ).collect()
+        }
+        # A centre that attracted no point stays where it was.
+        updated = [(d, c, *moved.get((d, c), (la, lo))) for d, c, la, lo in centres]
+        if updated == centres:
+            break
+        centres = updated
+    final = _assign(points, spark.createDataFrame(centres, schema), small)
     return final.groupBy("districtName", "cluster").agg(
         (F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias("center_lat"),
         (F.sum(F.col("lon") * F.col("w")) / F.sum("w")).alias("center_lon"),

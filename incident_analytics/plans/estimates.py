@@ -1,9 +1,9 @@
-"""Cheaper answers where an exact one is not needed: sketches and samples.
+"""Distinct counts, heavy hitters and samples.
 
 * :func:`approx_distinct_crimes` - distinct ids per district from HyperLogLog
   sketches (fixed size per district and task, merged map-side).
-* :func:`approx_top_locations` - heavy-hitter places, counted on a row sample
-  whose size is fixed, so the shuffle stays small however large the table grows.
+* :func:`approx_top_locations` - heavy-hitter places, counted exactly with
+  map-side combining, so only one (place, count) pair per task moves.
 * :func:`stratified_sample` - about one percent of the rows of every district,
   chosen by random numbers only, with the per-district count kept close to target.
 """
@@ -42,33 +42,18 @@ def approx_distinct_crimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Sample size for heavy-hitter counting: with 2 million sampled rows a share near
-# half a percent is estimated to within about 0.005% (one standard error).
-HEAVY_HITTER_SAMPLE = 2_000_000
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.005) -> DataFrame:
+    """Values of ``column`` holding at least ``share`` of all rows, with their row counts.
 
-
-def heavy_hitters(
-    df: DataFrame, column: str, share: float = 0.005, sample_rows: int = HEAVY_HITTER_SAMPLE, seed: int = 17
-) -> DataFrame:
-    """Values of ``column`` holding at least ``share`` of all rows, with estimated row counts.
-
-    The total row count is taken first (one cheap pass). When the table has more
-    rows than ``sample_rows`` the counts come from a Bernoulli sample of about that
-    size, scaled up, and values are kept from 90% of ``share`` so that sampling noise
-    cannot drop a true heavy hitter; otherwise counts are exact.
+    Counts are exact: each task combines its rows into one count per value before
+    the shuffle, so only (value, count) pairs move, however skewed the values are.
+    The total is the sum of the group counts (NULL values included) taken as a
+    scalar subquery over the same aggregation, so the input is scanned once and the
+    result stays lazy.
     """
-    total = df.count()
-    if total == 0:
-        return df.sparkSession.createDataFrame([], f"{column} string, rows bigint")
-    fraction = min(1.0, sample_rows / total)
-    present = df.where(F.col(column).isNotNull()).select(column)
-    if fraction < 1.0:
-        present = present.sample(fraction=fraction, seed=seed)
-        floor = 0.9 * share * total
-    else:
-        floor = share * total
-    counted = present.groupBy(column).agg(F.round(F.count(F.lit(1)) / F.lit(fraction)).cast("long").alias("rows"))
-    return counted.where(F.col("rows") >= F.lit(floor))
+    grouped = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    total = grouped.agg(F.sum("rows")).scalar()
+    return grouped.where(F.col(column).isNotNull() & (F.col("rows") >= F.lit(share) * total))
 
 
 def approx_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,7 +118,7 @@ def charge_labels(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     return crimes(street).join(per_id, "crime_id")
 
 
-def fit_charge_model(labelled: DataFrame, reg: float = 0.01, iterations: int = 50):
+def fit_charge_model(labelled: DataFrame, reg: float = 0.01, iterations: int = 25):
     """An MLlib pipeline: one-hot type, district and area (empty and unseen values get their own slot), then logistic regression."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression

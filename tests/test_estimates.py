@@ -62,13 +62,11 @@ def test_heavy_hitters_include_and_exclude(spark, data_root):
         assert all(abs(got[k] - exact[k]) <= 0.001 * total for k in got)
 
 
-def test_heavy_hitters_sampled_path(spark):
-    # A sample size far below the row count forces the scaled-sample branch.
-    rows = [("hot",)] * 3000 + [("warm",)] * 600 + [(f"cold{i}",) for i in range(6400)] + [(None,)] * 100
+def test_heavy_hitters_on_built_rows(spark):
+    rows = [("hot",)] * 3000 + [("warm",)] * 600 + [(f"cold{i}",) for i in range(6300)] + [(None,)] * 100
     df = spark.createDataFrame(rows, "location string")
-    got = dict(support.rows_of(estimates.heavy_hitters(df, "location", share=0.05, sample_rows=5000)))
-    assert set(got) == {"hot", "warm"}
-    assert abs(got["hot"] - 3000) <= 300
+    got = dict(support.rows_of(estimates.heavy_hitters(df, "location", share=0.05)))
+    assert got == {"hot": 3000, "warm": 600}
 
 
 def test_stratified_sample_counts_per_district(spark, data_root):
