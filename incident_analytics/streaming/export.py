@@ -77,9 +77,11 @@ def _apply_batch(out: str):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").partitionBy("kind", "bucket").parquet(f"{landing}/batch={batch_id}")
-        # The touched buckets are at most the bucket count: a small, bounded list.
-        touched = [r[0] for r in batch.select("bucket").distinct().collect()]
+        landed_now = f"{landing}/batch={batch_id}"
+        batch.write.mode("overwrite").partitionBy("kind", "bucket").parquet(landed_now)
+        # The touched buckets, read from the landed batch's partition column (the
+        # source files are not read twice); at most the bucket count, a bounded list.
+        touched = [r[0] for r in spark.read.parquet(landed_now).select("bucket").distinct().collect()]
         if not touched:
             return
         landed = spark.read.parquet(landing).where(F.col("bucket").isin(touched)).drop("batch")
