@@ -89,3 +89,25 @@ def test_outcomes_behind_the_lateness_bound_are_dropped(spark, scratch):
     q.awaitTermination()
     got = {(r.month, r.outcome_type): r.outcomes for r in jobs.read_current(spark, f"{out}/table", jobs.LATE_SCHEMA).collect()}
     assert got == {("2019-01", "A"): 1, ("2019-06", "A"): 2, ("2019-05", "A"): 1}
+
+
+def test_export_stream_recovers_from_a_failed_batch(spark, scratch, monkeypatch):
+    expected = sorted_rows(build_export(street(spark, STREET), outcomes(spark, OUTCOMES)))
+    s_dir, o_dir, out = f"{scratch}/street", f"{scratch}/outcomes", f"{scratch}/out"
+    drop(street(spark, STREET), s_dir, "s1")
+    drop(outcomes(spark, OUTCOMES), o_dir, "o1")
+    real = stream_export.export_buckets
+
+    def failing(landed):
+        raise RuntimeError("stopped after landing, before publishing")
+
+    monkeypatch.setattr(stream_export, "export_buckets", failing)
+    q = stream_export.start_export_stream(spark, s_dir, o_dir, out, buckets=4)
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert q.exception() is not None
+    monkeypatch.setattr(stream_export, "export_buckets", real)
+    stream_export.start_export_stream(spark, s_dir, o_dir, out, buckets=4).awaitTermination()
+    assert sorted_rows(stream_export.read_published(spark, out)) == expected
