@@ -45,17 +45,15 @@ def _initial_centroids(points: DataFrame, k: int, cell: float) -> DataFrame:
     return ranked.select("districtName", "cluster", "lat", "lon")
 
 
-def _assign(points: DataFrame, centroids: DataFrame, small: bool) -> DataFrame:
+def _assign(points: DataFrame, centroids: DataFrame) -> DataFrame:
     """Each weighted point with its nearest centroid of the same district (and squared distance).
 
     The centroids travel as one row per district holding at most k centres, sent to
-    every task when ``small``.
+    every task (their number is checked by the caller).
     """
-    centres = centroids.groupBy("districtName").agg(
-        F.collect_list(F.struct("cluster", "lat", "lon")).alias("centres")
+    centres = F.broadcast(
+        centroids.groupBy("districtName").agg(F.collect_list(F.struct("cluster", "lat", "lon")).alias("centres"))
     )
-    if small:
-        centres = F.broadcast(centres)
     joined = points.join(centres, "districtName")
 
     def scored(c):
@@ -85,11 +83,12 @@ def kmeans_by_district(points: DataFrame, k: int = 5, iterations: int = 10, cell
     points = points.checkpoint()
     first = _initial_centroids(points, k, cell)
     districts = first.select("districtName").distinct().count()
-    small = districts <= BROADCAST_ROWS
+    if districts > BROADCAST_ROWS:
+        raise ValueError(f"{districts} districts: too many centre sets to carry between iterations")
     schema = "districtName string, cluster int, lat double, lon double"
     centres = [tuple(r) for r in first.select("districtName", F.col("cluster").cast("int"), "lat", "lon").collect()]
     for _ in range(iterations):
-        assigned = _assign(points, spark.createDataFrame(centres, schema), small)
+        assigned = _assign(points, spark.createDataFrame(centres, schema))
         moved = {
             (r[0], r[1]): (r[2], r[3])
             for r in assigned.groupBy("districtName", "cluster").agg(
@@ -102,7 +101,7 @@ def kmeans_by_district(points: DataFrame, k: int = 5, iterations: int = 10, cell
         if updated == centres:
             break
         centres = updated
-    final = _assign(points, spark.createDataFrame(centres, schema), small)
+    final = _assign(points, spark.createDataFrame(centres, schema))
     return final.groupBy("districtName", "cluster").agg(
         (F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias("center_lat"),
         (F.sum(F.col("lon") * F.col("w")) / F.sum("w")).alias("center_lon"),

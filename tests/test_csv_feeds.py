@@ -81,3 +81,14 @@ def test_no_files_raises(spark, scratch):
     os.makedirs(f"{scratch}/empty/2018-09")
     with pytest.raises(Exception):
         read_outcomes_csv(spark, f"{scratch}/empty")
+
+
+def test_command_line_export_kpi_and_query(spark, root, scratch, capsys):
+    from incident_analytics.__main__ import main
+
+    out = f"{scratch}/cli-published"
+    assert main(["export", "--input", root, "--out", out], spark=spark) == 0
+    assert main(["kpi", "--input", out, "--kind", "count", "--by", "districtName", "--limit", "10"], spark=spark) == 0
+    assert main(["query", "--input", out, "SELECT count(*) AS n FROM data;"], spark=spark) == 0
+    printed = capsys.readouterr().out
+    assert "published 5 rows" in printed and "east-orwin" in printed and "|5  |" in printed
