@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks: contracts, reconciliation, measures, header checks, joins."""
+"""DataFrame-to-DataFrame building blocks: schema checks, reconciliation, measures, header checks, joins."""

@@ -1,6 +1,6 @@
-"""Column contracts: check that a table carries the columns a job needs.
+"""Schema checks: does a table carry the columns a job needs?
 
-A contract is a ``StructType``. By default only names are compared (exact case),
+The required columns are a ``StructType``. By default only names are compared (exact case),
 which is all a CSV feed can be checked for since every CSV column is a string;
 ``check_types=True`` also compares each column's data type. Extra columns and
 column order never matter. The check reads only the schema and runs no Spark job.

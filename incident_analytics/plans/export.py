@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_analytics.functions.columns import district_from_path
-from incident_analytics.operators.contracts import conforms, require
+from incident_analytics.operators.schema_check import conforms, require
 from incident_analytics.operators.reconcile import apply_outcomes, fill_missing, pair_outcomes
 from incident_analytics.sources import tables
 from incident_analytics.sources.feeds import (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from incident_analytics.functions.columns import district_from_path, strict_double
-from incident_analytics.operators.contracts import require
+from incident_analytics.operators.schema_check import require
 
 # Column names in a street file's header, in the standard order.
 STREET_HEADER = [

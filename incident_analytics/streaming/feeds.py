@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from incident_analytics.operators.contracts import require
+from incident_analytics.operators.schema_check import require
 from incident_analytics.sources import tables
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from builders import outcome_row, outcomes, street, street_row, write_tables
 from incident_analytics.functions.columns import district_from_path
-from incident_analytics.operators.contracts import SchemaMismatch, conforms, require
+from incident_analytics.operators.schema_check import SchemaMismatch, conforms, require
 from incident_analytics.plans import export as export_plans
 from incident_analytics.plans.export import build_export
 from incident_analytics.sources import tables
@@ -76,7 +76,7 @@ def test_coordinates_keep_their_order_and_bad_text_fails(spark):
         build_export(bad, outcomes(spark, [])).collect()
 
 
-def test_contract_names_missing_columns_and_ignores_extras(spark):
+def test_schema_check_names_missing_columns_and_ignores_extras(spark):
     df = street(spark, [street_row("c1")]).withColumnRenamed("crime_type", "Crime_Type")
     with pytest.raises(SchemaMismatch, match="crime_type"):
         require(df, STREET_REQUIRED)
