@@ -127,6 +127,32 @@ def outcome_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pair_outcomes(incidents, outcomes)
 
 
+def schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each raw feed table has its required columns, by exact name only.
+
+    Types are not compared: this is the check the export runs before anything else.
+    """
+    street = tables.read_street_table(spark, tables_dir)
+    outcomes = tables.read_outcome_table(spark, tables_dir)
+    rows = [
+        (tables.STREET_TABLE, conforms(street, STREET_REQUIRED)),
+        (tables.OUTCOME_TABLE, conforms(outcomes, OUTCOME_REQUIRED)),
+    ]
+    return spark.createDataFrame(rows, "table_name string, conforms boolean")
+
+
+def outcome_override(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crime records after each matching outcome replaced ``lastOutcome``, before any filling."""
+    incidents = to_incidents(tables.read_street_table(spark, tables_dir))
+    outcomes = to_outcomes(tables.read_outcome_table(spark, tables_dir))
+    return apply_outcomes(incidents, outcomes)
+
+
+def fill_null_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed street records with missing strings written as 'None' (coordinates stay NULL)."""
+    return fill_missing(to_incidents(tables.read_street_table(spark, tables_dir)))
+
+
 def schema_check_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each raw feed table has its required columns as text, types compared too.
 
@@ -222,6 +248,22 @@ SELECT coalesce(s.crimeId, 'None') AS crimeId, s.districtName, s.latitude, s.lon
 FROM ({READ_STREET_FEED_SQL}) s LEFT JOIN latest l ON s.crimeId = l.crime_id
 """
 
+SCHEMA_CHECK_SQL = """
+SELECT * FROM (VALUES ('street_reports', true), ('outcome_reports', true)) t(table_name, conforms)
+"""
+
+OUTCOME_OVERRIDE_SQL = f"""
+SELECT s.crimeId, s.districtName, s.latitude, s.longitude, s.crimeType,
+       coalesce(o.outcome_type, s.lastOutcome) AS lastOutcome
+FROM ({READ_STREET_FEED_SQL}) s LEFT JOIN outcome_reports o ON s.crimeId = o.crime_id
+"""
+
+FILL_NULL_STRINGS_SQL = f"""
+SELECT coalesce(crimeId, 'None') AS crimeId, coalesce(districtName, 'None') AS districtName, latitude, longitude,
+       coalesce(crimeType, 'None') AS crimeType, coalesce(lastOutcome, 'None') AS lastOutcome
+FROM ({READ_STREET_FEED_SQL})
+"""
+
 SCHEMA_CHECK_TYPES_SQL = """
 SELECT * FROM (VALUES ('street_reports', true), ('outcome_reports', true)) t(table_name, conforms)
 """

@@ -17,6 +17,9 @@ CASES = [
     (export.district_from_filename, export.DISTRICT_FROM_FILENAME_SQL),
     (export.outcome_left_join, export.OUTCOME_LEFT_JOIN_SQL),
     (export.schema_check_types, export.SCHEMA_CHECK_TYPES_SQL),
+    (export.schema_check, export.SCHEMA_CHECK_SQL),
+    (export.outcome_override, export.OUTCOME_OVERRIDE_SQL),
+    (export.fill_null_strings, export.FILL_NULL_STRINGS_SQL),
     (export.records_vs_export, export.RECORDS_VS_EXPORT_SQL),
     (upsert.monthly_upsert, upsert.MONTHLY_UPSERT_SQL),
     (reports.kpi_report, reports.KPI_REPORT_SQL),
