@@ -127,3 +127,17 @@ def test_null_crime_ids_are_spread_over_join_keys(spark):
     s = street(spark, [street_row(None)])
     plan = build_export(s, outcomes(spark, []))._jdf.queryExecution().optimizedPlan().toString()
     assert "_spread" in plan and "_ospread" in plan
+
+
+def test_bad_coordinate_fails_even_without_ansi_mode(spark):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        bad = street(spark, [street_row("c1", lon="12,5")])
+        with pytest.raises(Exception, match="longitude is not a number"):
+            build_export(bad, outcomes(spark, [])).collect()
+        ok = street(spark, [street_row("c1", lat=" 51.5 ", lon=None)])
+        (r,) = build_export(ok, outcomes(spark, [])).collect()
+        assert r.latitude == 51.5 and r.longitude is None
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
