@@ -108,3 +108,13 @@ def stratified_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.
     street = tables.read_street_table(spark, tables_dir).select(*STREET_COLUMNS)
     with_district = street.withColumn("_district", district_from_path("source_file"))
     return stratified(with_district, "_district", fraction).select(*STREET_COLUMNS)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# The heavy-hitter places in plain SQL over ``street_reports``, for the tests (the
+# job counts exactly, so the two agree row for row).
+
+APPROX_TOP_LOCATIONS_SQL = """
+SELECT location, count(*) AS rows FROM street_reports WHERE location IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 0.005 * (SELECT count(*) FROM street_reports)
+"""

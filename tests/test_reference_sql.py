@@ -5,7 +5,7 @@ import os
 import pytest
 
 import support
-from incident_analytics.plans import export, outcomes, places, quality, reports, sql, trends, upsert
+from incident_analytics.plans import estimates, export, outcomes, places, quality, reports, sql, trends, upsert
 from incident_analytics.streaming import jobs as streaming_jobs
 
 CASES = [
@@ -71,6 +71,7 @@ CASES = [
     (places.lsoa_counts, places.LSOA_COUNTS_SQL),
     (places.repeat_locations, places.REPEAT_LOCATIONS_SQL),
     (places.top_locations_per_district, places.TOP_LOCATIONS_PER_DISTRICT_SQL),
+    (estimates.approx_top_locations, estimates.APPROX_TOP_LOCATIONS_SQL),
     (streaming_jobs.stream_district_month_counts, trends.MONTHLY_COUNTS_BY_DISTRICT_SQL),
     (streaming_jobs.stream_latest_outcome, streaming_jobs.STREAM_LATEST_OUTCOME_SQL),
 ]
