@@ -168,10 +168,18 @@ def stream_late_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- reference SQL
-# The latest outcome per crime in plain SQL over ``outcome_reports``, for the tests.
+# The latest outcome per crime, and the row kept per crime id, in plain SQL over the
+# raw tables, for the tests.
 
 STREAM_LATEST_OUTCOME_SQL = """
 SELECT crime_id, month, outcome_type FROM outcome_reports
 WHERE crime_id IS NOT NULL AND outcome_type IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY crime_id ORDER BY month DESC, outcome_type DESC) = 1
 """
+
+STREAM_DEDUP_CRIMES_SQL = (
+    "SELECT " + ", ".join(STREET_COLUMNS) + " FROM street_reports WHERE crime_id IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY crime_id ORDER BY "
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in STREET_COLUMNS if c != "crime_id")
+    + ") = 1"
+)

@@ -74,6 +74,7 @@ CASES = [
     (estimates.approx_top_locations, estimates.APPROX_TOP_LOCATIONS_SQL),
     (streaming_jobs.stream_district_month_counts, trends.MONTHLY_COUNTS_BY_DISTRICT_SQL),
     (streaming_jobs.stream_latest_outcome, streaming_jobs.STREAM_LATEST_OUTCOME_SQL),
+    (streaming_jobs.stream_dedup_crimes, streaming_jobs.STREAM_DEDUP_CRIMES_SQL),
 ]
 
 
