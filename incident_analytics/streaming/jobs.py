@@ -183,3 +183,8 @@ STREAM_DEDUP_CRIMES_SQL = (
     + ", ".join(f"{c} ASC NULLS FIRST" for c in STREET_COLUMNS if c != "crime_id")
     + ") = 1"
 )
+
+# One micro-batch drops nothing, so a feed read in a single batch gives plain counts.
+STREAM_LATE_OUTCOMES_SINGLE_BATCH_SQL = """
+SELECT month, outcome_type, count(*) AS outcomes FROM outcome_reports WHERE month IS NOT NULL GROUP BY 1, 2
+"""

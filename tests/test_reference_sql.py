@@ -75,6 +75,7 @@ CASES = [
     (streaming_jobs.stream_district_month_counts, trends.MONTHLY_COUNTS_BY_DISTRICT_SQL),
     (streaming_jobs.stream_latest_outcome, streaming_jobs.STREAM_LATEST_OUTCOME_SQL),
     (streaming_jobs.stream_dedup_crimes, streaming_jobs.STREAM_DEDUP_CRIMES_SQL),
+    (streaming_jobs.stream_late_outcomes, streaming_jobs.STREAM_LATE_OUTCOMES_SINGLE_BATCH_SQL),
 ]
 
 
