@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incident_analytics.functions.columns import month_index
+from incident_analytics.functions.columns import district_from_path, month_index
 from incident_analytics.sources import tables
 
 
@@ -156,6 +156,42 @@ def outcome_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def first_outcome_lags(street: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """``crime_id, districtName, lag``: months from a crime to its first outcome.
+
+    A crime is an identified street crime in one district (by file name), dated by
+    its earliest month there; its first outcome is the earliest month among its
+    outcome rows with a type. Crimes without such an outcome are left out. Both
+    sides are reduced to one row per id before they are joined.
+    """
+    crimes = (
+        street.where(F.col("crime_id").isNotNull() & F.col("month").isNotNull())
+        .groupBy("crime_id", district_from_path("source_file").alias("districtName"))
+        .agg(F.min("month").alias("crime_month"))
+    )
+    first = (
+        outcomes.where(F.col("crime_id").isNotNull() & F.col("month").isNotNull() & F.col("outcome_type").isNotNull())
+        .groupBy("crime_id")
+        .agg(F.min("month").alias("outcome_month"))
+    )
+    return crimes.join(first, "crime_id").select(
+        "crime_id", "districtName", (month_index("outcome_month") - month_index("crime_month")).cast("int").alias("lag")
+    )
+
+
+def outcome_lag_by_district(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """How long crimes wait for their first outcome, per district: crimes, median and 90th percentile.
+
+    The quantiles come from bounded sketches per district (rank error about
+    1/accuracy), so a district holding most crimes is never collected whole.
+    """
+    lags = first_outcome_lags(tables.read_street_table(spark, tables_dir), tables.read_outcome_table(spark, tables_dir))
+    q = F.percentile_approx("lag", [0.5, 0.9], accuracy)
+    return lags.groupBy("districtName").agg(F.count(F.lit(1)).alias("crimes"), q.alias("q")).select(
+        "districtName", "crimes", F.col("q")[0].cast("int").alias("median_lag"), F.col("q")[1].cast("int").alias("p90_lag")
+    )
+
+
 # --------------------------------------------------------------------------- reference SQL
 # The same results in plain SQL over the raw tables, for the tests.
 
@@ -202,3 +238,17 @@ s AS (SELECT outcome_type AS from_type,
              lead(outcome_type) OVER (PARTITION BY crime_id ORDER BY month, outcome_type) AS to_type FROM d)
 SELECT from_type, to_type, count(*) AS transitions FROM s WHERE to_type IS NOT NULL GROUP BY 1, 2
 """
+
+# The per-crime lags behind outcome_lag_by_district (the quantiles are checked by rank).
+FIRST_OUTCOME_LAGS_SQL = f"""
+WITH c AS (
+  SELECT crime_id, regexp_extract(regexp_extract(source_file, '[^/]*$'), '^[0-9]{{4}}-[0-9]{{2}}-(.*)-street\\.csv$', 1) AS districtName,
+         min(month) AS crime_month
+  FROM street_reports WHERE crime_id IS NOT NULL AND month IS NOT NULL GROUP BY 1, 2),
+f AS (
+  SELECT crime_id, min(month) AS outcome_month FROM outcome_reports
+  WHERE crime_id IS NOT NULL AND month IS NOT NULL AND outcome_type IS NOT NULL GROUP BY 1)
+SELECT c.crime_id, c.districtName,
+       CAST({_MONTH_INDEX.format(m='f.outcome_month')} - {_MONTH_INDEX.format(m='c.crime_month')} AS INT) AS lag
+FROM c JOIN f USING (crime_id)
+"""

@@ -99,3 +99,24 @@ def test_stratified_keeps_a_huge_stratum_close_to_target(spark):
     got = dict(support.rows_of(estimates.stratified(df, "s", 0.01).groupBy("s").count()))
     assert abs(got["big"] - 2000) <= 5
     assert abs(got.get("small", 0) - 3) <= 3 * math.sqrt(3) + 1
+
+
+def test_first_outcome_lags_and_district_quantiles(spark, data_root):
+    from incident_analytics.sources import tables
+
+    for size in ("sf0.01", "odd"):
+        tables_dir = f"{data_root}/{size}"
+        con = support.duck(tables_dir)
+        lags = support.rows_of(outcomes.first_outcome_lags(
+            tables.read_street_table(spark, tables_dir), tables.read_outcome_table(spark, tables_dir)))
+        expected = con.execute(outcomes.FIRST_OUTCOME_LAGS_SQL).fetchall()
+        assert support.mismatch(lags, expected) is None
+        by_district = {}
+        for _, d, lag in expected:
+            by_district.setdefault(d, []).append(lag)
+        got = {r[0]: r[1:] for r in support.rows_of(outcomes.outcome_lag_by_district(spark, tables_dir))}
+        assert got.keys() == by_district.keys()
+        for d, values in by_district.items():
+            crimes, median, p90 = got[d]
+            assert crimes == len(values)
+            assert _acceptable(values, 0.5, median) and _acceptable(values, 0.9, p90)
