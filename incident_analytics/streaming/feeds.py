@@ -8,7 +8,8 @@ Keyed results are kept as a versioned table (see
 :mod:`incident_analytics.sources.tables`): each micro-batch merges its changed
 keys into the current snapshot and commits a new one, tagged with the batch id. A
 batch that is replayed after a failure finds its own tag current and is skipped,
-so no change is applied twice, and readers always see a complete snapshot.
+so no change is applied twice, and readers always see a complete snapshot. A
+running query removes the snapshots it wrote itself once two newer ones exist.
 """
 
 from __future__ import annotations
@@ -63,12 +64,36 @@ def read_stream(
     return reader.parquet(_as_stream_path(spark, path))
 
 
+class _Snapshots:
+    """Commits snapshots of one versioned table and retires the ones it wrote itself.
+
+    After each commit, snapshots this writer made earlier than the previous one are
+    removed: the current and the previous snapshot stay readable, storage stays at
+    about two copies of the table, and nothing another run wrote is touched.
+    """
+
+    KEEP = 2
+
+    def __init__(self, root: str):
+        self.root = root
+        self.written: list[str] = []
+
+    def commit(self, df: DataFrame, tag: str) -> None:
+        spark = df.sparkSession
+        self.written.append(tables.write_snapshot(df, self.root, tag))
+        while len(self.written) > self.KEEP:
+            old = self.written.pop(0)
+            fs, path = tables.filesystem(spark, old)
+            fs.delete(path, True)
+
+
 def merge_keyed(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts each batch into the versioned table at ``root``.
 
     Rows of the batch replace the current rows with the same ``keys`` (NULL equal to
     NULL); other rows are kept.
     """
+    snapshots = _Snapshots(root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -83,20 +108,21 @@ def merge_keyed(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int], No
             changed = batch.select(*[batch[k].alias(f"_k{i}") for i, k in enumerate(keys)])
             same_key = reduce(lambda a, b: a & b, [old[k].eqNullSafe(changed[f"_k{i}"]) for i, k in enumerate(keys)])
             merged = old.join(changed, same_key, "left_anti").unionByName(batch)
-        tables.write_snapshot(merged, root, tag)
+        snapshots.commit(merged, tag)
 
     return apply
 
 
 def replace_all(root: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that commits each batch as the table's new snapshot."""
+    snapshots = _Snapshots(root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tag = f"b{batch_id}"
         current = tables.current_snapshot(batch.sparkSession, root)
         if current is not None and current[1] == tag:
             return
-        tables.write_snapshot(batch, root, tag)
+        snapshots.commit(batch, tag)
 
     return apply
 

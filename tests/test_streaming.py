@@ -111,3 +111,19 @@ def test_export_stream_recovers_from_a_failed_batch(spark, scratch, monkeypatch)
     monkeypatch.setattr(stream_export, "export_buckets", real)
     stream_export.start_export_stream(spark, s_dir, o_dir, out, buckets=4).awaitTermination()
     assert sorted_rows(stream_export.read_published(spark, out)) == expected
+
+
+def test_keyed_outputs_keep_two_snapshots_of_their_own(spark, scratch):
+    from incident_analytics.sources import tables
+    from incident_analytics.streaming.feeds import merge_keyed
+
+    root = f"{scratch}/latest"
+    # A snapshot left by another run is never removed.
+    tables.write_snapshot(outcomes(spark, []).select("crime_id", "month", "outcome_type"), root, "earlier")
+    sink = merge_keyed(root, ["crime_id"])
+    for i in range(4):
+        sink(outcomes(spark, [outcome_row(f"c{i}", "A", "2019-01")]).select("crime_id", "month", "outcome_type"), i)
+    committed = [(n, t) for n, t, ok in tables.list_snapshots(spark, root) if ok]
+    assert committed == [(1, "earlier"), (4, "b2"), (5, "b3")]
+    got = sorted(r.crime_id for r in jobs.read_current(spark, root, jobs.LATEST_SCHEMA).collect())
+    assert got == ["c0", "c1", "c2", "c3"]
