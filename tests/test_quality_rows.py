@@ -48,3 +48,18 @@ def test_coordinate_status_and_orphans(spark, scratch):
     assert orphans == ["zz", "zz"]
     without = sorted(r.crime_id for r in outcomes.crimes_without_outcome(spark, folder).collect())
     assert without == [" c", "a", "b"]
+
+
+def test_outcome_history_orders_and_deduplicates(spark, scratch):
+    outs = [outcome_row("c", "B", "2018-11"), outcome_row("c", "A", "2018-10"),
+            outcome_row("c", "A", "2018-10", source="dump/2018-10-x-outcomes.csv"),   # republished copy
+            outcome_row("c", "C", "2018-11"), outcome_row("c", None, "2019-01"),
+            outcome_row("d", "A", "2018-12"), outcome_row(None, "A", "2018-12")]
+    folder = write_tables(spark, f"{scratch}/t", [street_row("c")], outs)
+    hist = {r.crime_id: (list(r.outcomes), r.first_month, r.last_month)
+            for r in outcomes.outcome_history(spark, folder).collect()}
+    assert hist == {"c": (["A", "B", "C"], "2018-10", "2018-11"), "d": (["A"], "2018-12", "2018-12")}
+    steps = {(r.from_type, r.to_type): r.transitions for r in outcomes.outcome_transitions(spark, folder).collect()}
+    assert steps == {("A", "B"): 1, ("B", "C"): 1}
+    mult = {r.outcomes: r.crimes for r in outcomes.outcome_multiplicity(spark, folder).collect()}
+    assert mult == {4: 1}
