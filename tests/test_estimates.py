@@ -9,14 +9,15 @@ DISTRICT = export.DISTRICT_SQL
 
 
 def test_approx_distinct_within_five_percent_and_exact_when_small(spark, data_root):
-    tables_dir = f"{data_root}/sf0.01"
-    approx = dict(support.rows_of(estimates.approx_distinct_crimes(spark, tables_dir)))
-    exact = dict(support.duck(tables_dir).execute(
-        f"SELECT {DISTRICT}, count(DISTINCT crime_id) FROM street_reports WHERE crime_id IS NOT NULL GROUP BY 1"
-    ).fetchall())
-    assert approx.keys() == exact.keys()
-    for k, n in exact.items():
-        assert approx[k] == n if n <= 100 else abs(approx[k] - n) <= 0.05 * n
+    for size in ("sf0.001", "sf0.01", "odd", "sf0.1"):
+        tables_dir = f"{data_root}/{size}"
+        approx = dict(support.rows_of(estimates.approx_distinct_crimes(spark, tables_dir)))
+        exact = dict(support.duck(tables_dir).execute(
+            f"SELECT {DISTRICT}, count(DISTINCT crime_id) FROM street_reports WHERE crime_id IS NOT NULL GROUP BY 1"
+        ).fetchall())
+        assert approx.keys() == exact.keys()
+        for k, n in exact.items():
+            assert approx[k] == n if n <= 100 else abs(approx[k] - n) <= 0.05 * n
 
 
 def test_approx_distinct_on_small_built_rows(spark):
