@@ -71,7 +71,11 @@ def test_heavy_hitters_on_built_rows(spark):
 
 
 def test_stratified_sample_counts_per_district(spark, data_root):
-    tables_dir = f"{data_root}/sf0.1"
+    for size in ("sf0.1", "odd"):
+        _check_stratified(spark, f"{data_root}/{size}")
+
+
+def _check_stratified(spark, tables_dir):
     con = support.duck(tables_dir)
     sizes = dict(con.execute(f"SELECT {DISTRICT}, count(*) FROM street_reports GROUP BY 1").fetchall())
     sample = estimates.stratified_sample(spark, tables_dir)
