@@ -1,6 +1,7 @@
 """Sketches and samples checked against brute-force answers on the shared tables."""
 
 import math
+import re
 
 import support
 from incident_analytics.plans import estimates, export, outcomes
@@ -88,8 +89,6 @@ def _check_stratified(spark, tables_dir):
         seen[r] = seen.get(r, 0) + 1
     assert all(seen[r] <= all_rows.get(r, 0) for r in seen)
     per = {}
-    import re
-
     for r in got:
         m = re.match(r"^[0-9]{4}-[0-9]{2}-(.*)-street\.csv$", r[-1].rsplit("/", 1)[-1])
         d = m.group(1) if m else ""
