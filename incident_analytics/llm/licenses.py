@@ -99,5 +99,11 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None, id_col: s
         .withColumn("containment", F.size(F.array_intersect("window", "wanted")) / F.size("wanted"))
         .where(F.col("containment") >= MIN_CONTAINMENT)
     )
-    best = found.groupBy("id", "license").agg(F.max(F.struct("containment", (-F.col("first_word")).alias("at"))).alias("best"))
-    return best.select(F.col("id").alias(id_col), "license", (-F.col("best.at")).alias("first_word"), F.col("best.containment").alias("containment"))
+    best = found.groupBy("id", "license").agg(
+        F.max(F.struct("containment", (-F.col("first_word")).alias("before"), "size")).alias("best")
+    )
+    # Templates that differ in a word, such as a version, match one place: the closest counts.
+    in_doc = best.groupBy("id").agg(F.collect_list(F.struct("license", "best.*")).alias("all")).select("id", F.inline(F.filter(
+        "all", lambda x: ~F.exists("all", lambda y: (y["containment"] > x["containment"]) & (F.abs(y["before"] - x["before"]) < x["size"]))
+    )))
+    return in_doc.select(F.col("id").alias(id_col), "license", (-F.col("before")).alias("first_word"), "containment")

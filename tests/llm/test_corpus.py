@@ -335,11 +335,11 @@ def test_main_text(spark):
     )
     boiler = "<div>All the words of this greeting stand on every page of ours</div>"
     rows = [(1, "http://a.example/x", page), (2, "http://a.example/y", None), (3, "", ""), (4, "http://a.example/z", page[:-120])]
-    rows += [(10 + i, f"http://b.example/{i}", f"<body>{boiler}<p>Own text number {i}</p>") for i in range(3)]
+    rows += [(10 + i, f"http://b.example/{i}", f"<body>{boiler}<p>Number{i} has own text</p>") for i in range(3)]
     got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[1] == "The title Bolder & café next Two words"
     assert got[2] == got[3] == "" and got[4].startswith("The title Bolder")
-    assert [got[10 + i] for i in range(3)] == [f"Own text number {i}" for i in range(3)]
+    assert [got[10 + i] for i in range(3)] == [f"Number{i} has own text" for i in range(3)]
 
 
 def test_stages_keep_columns_and_clean_documents(spark, data_root):
