@@ -124,12 +124,17 @@ class Question:
         self.key, self.item, self.doc = key, item, docs
 
     def parts(self) -> Iterator[tuple[int, bytes, bytes, bytes, bytes]]:
-        """Bucket, keys, items, documents (by number in the chunk) and the steps between the documents' ids."""
-        steps = np.diff(self.ids, prepend=0).astype("<i8").tobytes()
+        """Bucket, keys, items, their documents (by place in the next column) and the steps between those documents' ids.
+
+        Where an item is its own key, keys are left out.
+        """
         for bucket, (a, b) in enumerate(zip(self.cuts, self.cuts[1:])):
             if b > a:
                 at = self.at[self.order[a:b]]
-                yield bucket, (self.key[at] >> np.uint64(32)).astype("<u4").tobytes(), self.item[at].astype("<u8").tobytes(), self.doc[at].astype("<u4").tobytes(), steps
+                docs, places = np.unique(self.doc[at], return_inverse=True)
+                keys = b"" if self.key is self.item else (self.key[at] >> np.uint64(32)).astype("<u4").tobytes()
+                places = places.astype("<u2" if len(docs) <= 1 << 16 else "<u4")
+                yield bucket, keys, self.item[at].astype("<u8").tobytes(), places.tobytes(), np.diff(self.ids[docs], prepend=0).astype("<i8").tobytes()
 
     def answers(self, by_bucket: dict[int, bytes], unasked: int) -> np.ndarray:
         """The verdict on every item of the chunk, repeated ones included."""
@@ -206,14 +211,17 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     def judged(stage: int) -> Callable[[pa.Table], pa.Table]:
         def judge_bucket(table: pa.Table) -> pa.Table:
             rows = list(zip(*(table.column(c).to_pylist() for c in ("keys", "items", "docs", "steps"))))
-            keys = np.concatenate([np.frombuffer(r[0], "<u4") for r in rows])
-            items = np.concatenate([np.frombuffer(r[1], "<u8") for r in rows])
-            ids = np.concatenate([np.cumsum(np.frombuffer(r[3], "<i8"))[np.frombuffer(r[2], "<u4")] for r in rows])
+            items = [np.frombuffer(r[1], "<u8") for r in rows]
+            ends = np.cumsum([len(i) for i in items])
+            ids = np.concatenate([
+                np.cumsum(np.frombuffer(r[3], "<i8"))[np.frombuffer(r[2], f"<u{len(r[2]) // len(i)}")] for r, i in zip(rows, items)
+            ])
+            keys = np.concatenate([np.frombuffer(r[0], "<u4") if r[0] else (i >> np.uint64(32)).astype("<u4") for r, i in zip(rows, items)])
+            items = np.concatenate(items)
             verdicts = judge(keys, items, ids)
             if stage == 2:
                 verdicts[verdicts == OPEN] = UNIQUE
-            ends = np.cumsum([len(r[0]) // 4 for r in rows])
-            out = [verdicts[e - len(r[0]) // 4 : e].tobytes() for r, e in zip(rows, ends)]
+            out = [v.tobytes() for v in np.split(verdicts, ends[:-1])]
             n = table.num_rows
             return pa.table([table.column("chunk"), pa.array([stage] * n, pa.int32()), table.column("bucket"), pa.array(out, pa.binary())], names=["chunk", "stage", "bucket", "verdicts"])
 
