@@ -30,9 +30,9 @@ def _segment(length: Column, i: int, n: int) -> tuple[Column, Column]:
     return short * i + F.greatest(rest - (n - i), F.lit(0)), short + (rest >= n - i).cast("int")
 
 
-def segment_keys(line: Column, edits: int) -> Column:
+def segment_keys(line: Column, length: Column, edits: int) -> Column:
     """The keys under which a line is found: one for each of its ``edits + 1`` segments."""
-    length, n = F.length(line), edits + 1
+    n = edits + 1
     keys = []
     for i in range(n):
         start, size = _segment(length, i, n)
@@ -40,9 +40,12 @@ def segment_keys(line: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
-def probe_keys(line: Column, edits: int) -> Column:
-    """The keys of all lines that are at most ``edits`` shorter and can be within ``edits`` edits."""
-    length, n = F.length(line), edits + 1
+def probe_keys(line: Column, length: Column, edits: int) -> Column:
+    """The keys of all lines that are at most ``edits`` shorter and can be within ``edits`` edits.
+
+    Lines must have more characters than any segment can be shifted by, ``3 * edits`` at least.
+    """
+    n = edits + 1
     keys = []
     for shorter in range(edits + 1):
         other = length - shorter
@@ -50,14 +53,13 @@ def probe_keys(line: Column, edits: int) -> Column:
             start, size = _segment(other, i, n)
             # Edits before the segment shift it by i at most, and those after it leave this much.
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                fits = (start + shift >= 0) & (start + shift + size <= length)
-                keys.append(F.when(fits, F.xxhash64(other.cast("bigint"), F.lit(i), F.substring(line, start + shift + 1, size))))
-    return F.array_compact(F.array(*keys))
+                keys.append(F.xxhash64(other.cast("bigint"), F.lit(i), F.substring(line, start + shift + 1, size)))
+    return F.array(*keys)
 
 
-def letter_counts(line: Column) -> Column:
+def letter_counts(line: Column, length: Column) -> Column:
     """The counts of ``LETTERS``, each modulo 256, in the bytes of one integer."""
-    counts = [(F.length(line) - F.length(F.replace(line, F.lit(c)))).cast("bigint") % 256 for c in LETTERS]
+    counts = [(length - F.length(F.replace(line, F.lit(c)))).cast("bigint") % 256 for c in LETTERS]
     return reduce(lambda a, b: a.bitwiseOR(b), [F.shiftleft(c, 8 * k) for k, c in enumerate(counts)])
 
 
@@ -104,10 +106,12 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """Links ``a, b`` between the hashes of different lines within ``edits`` edits; ``lines`` has ``hash, line``."""
-    long = lines.where(F.length("line") >= MIN_LENGTH)
-    line, shape = F.col("line"), letter_counts(F.col("line")).alias("letters")
-    index = long.select("hash", shape, F.explode(segment_keys(line, edits)).alias("key")).distinct()
-    probes = long.select(F.col("hash").alias("other"), letter_counts(line).alias("other_letters"), F.explode(probe_keys(line, edits)).alias("key")).distinct()
+    line, length = F.col("line"), F.col("length")
+    long = lines.withColumn("length", F.length("line")).where(length >= MIN_LENGTH)
+    index = long.select("hash", letter_counts(line, length).alias("letters"), F.explode(segment_keys(line, length, edits)).alias("key")).distinct()
+    probes = long.select(
+        F.col("hash").alias("other"), letter_counts(line, length).alias("other_letters"), F.explode(probe_keys(line, length, edits)).alias("key")
+    ).distinct()
     near = letters_apart(F.col("letters"), F.col("other_letters")) <= 2 * edits
     pairs = saved(
         index.join(probes, (index.key == probes.key) & (F.col("hash") != F.col("other")) & near)
