@@ -107,11 +107,13 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """Links ``a, b`` between the hashes of different lines within ``edits`` edits; ``lines`` has ``hash, line``."""
     line, length = F.col("line"), F.col("length")
-    long = lines.withColumn("length", F.length("line")).where(length >= MIN_LENGTH)
-    index = long.select("hash", letter_counts(line, length).alias("letters"), F.explode(segment_keys(line, length, edits)).alias("key")).distinct()
+    # Written once, so that lengths and letters are counted per line and not per key.
+    long = lines.withColumn("length", F.length("line")).where(length >= MIN_LENGTH).dropDuplicates(["hash"])
+    long = saved(long.withColumn("letters", letter_counts(line, length)), "long-lines")
+    index = long.select("hash", "letters", F.explode(segment_keys(line, length, edits)).alias("key"))
     probes = long.select(
-        F.col("hash").alias("other"), letter_counts(line, length).alias("other_letters"), F.explode(probe_keys(line, length, edits)).alias("key")
-    ).distinct()
+        F.col("hash").alias("other"), F.col("letters").alias("other_letters"), F.explode(probe_keys(line, length, edits)).alias("key")
+    )
     near = letters_apart(F.col("letters"), F.col("other_letters")) <= 2 * edits
     pairs = saved(
         index.join(probes, (index.key == probes.key) & (F.col("hash") != F.col("other")) & near)
@@ -119,11 +121,12 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
         "line-pairs",
     )
     wanted = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
-    texts = saved(long.join(wanted, "hash", "left_semi").dropDuplicates(["hash"]), "line-texts")
-    both = pairs.join(texts.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a").join(
-        texts.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b"
+    # As characters, so that no line is split again for each of its places.
+    texts = saved(long.join(wanted, "hash", "left_semi").select("hash", F.split(line, "").alias("chars")), "line-texts")
+    both = pairs.join(texts.select(F.col("hash").alias("a"), F.col("chars").alias("chars_a")), "a").join(
+        texts.select(F.col("hash").alias("b"), F.col("chars").alias("chars_b")), "b"
     )
-    return both.where(within_edits(F.split("line_a", ""), F.split("line_b", ""), edits)).select("a", "b")
+    return both.where(within_edits(F.col("chars_a"), F.col("chars_b"), edits)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = EDITS) -> DataFrame:
@@ -136,9 +139,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), text_key(id_col, text_col).alias("text_key"))
     lines = rows.select("id", "text_key", F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(
-        F.col("line").rlike(r"[^\x20\x09-\x0D]")
+        F.btrim("line", F.lit(" \t\v\f\r")) != ""
     ).withColumn("hash", F.xxhash64("line"))
-    groups = connected_components(similar_lines(lines.select("hash", "line"), edits))
+    groups = connected_components(saved(similar_lines(lines.select("hash", "line"), edits), "line-links"))
     placed = saved(lines.select("id", "text_key", "pos", "hash"), "lines").distinct()
     placed = placed.join(groups, placed.hash == groups.node, "left").select(
         "id", "text_key", "pos", F.coalesce("component", "hash").alias("class")

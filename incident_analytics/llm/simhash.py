@@ -181,7 +181,7 @@ def near_duplicates(
     """
     fps = saved(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     firsts = fps.groupBy("fp").agg(F.min(id_col).alias("first"))
-    groups = connected_components(fingerprint_links(firsts.select("fp"), radius))
+    groups = connected_components(saved(fingerprint_links(firsts.select("fp"), radius), "fingerprint-links"))
     named = firsts.join(groups, firsts.fp == groups.node, "left").select(
         "fp", "first", F.coalesce("component", "fp").alias("component")
     )
