@@ -44,8 +44,15 @@ def _words(text: Column) -> Column:
 
 def _shingles(words: Column) -> Column:
     """Hashes of all runs of ``SHINGLE_WORDS`` words; none for fewer words."""
-    starts = F.when(F.size(words) >= SHINGLE_WORDS, F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)]))
+
+    def of(words: Column) -> Column:
+        starts = F.when(F.size(words) >= SHINGLE_WORDS, F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS))
+        return F.transform(
+            F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)])
+        )
+
+    # The outer transform binds the words, so that the text is split once and not for every shingle.
+    return F.flatten(F.transform(F.array(words), of))
 
 
 def _signature(shingles: Column) -> Column:
