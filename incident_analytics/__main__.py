@@ -62,7 +62,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         return 0
     sql.register(tables.read_table(spark, args.input, format=args.format))
     result = sql.run(spark, args.statements)
-    result.show(1000, truncate=False)
+    print("\t".join(result.columns))
+    for row in result.toLocalIterator():  # a partition at a time, however many rows there are
+        print("\t".join("NULL" if v is None else str(v) for v in row))
     return 0
 
 

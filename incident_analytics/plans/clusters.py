@@ -15,6 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from incident_analytics.functions.columns import district_from_path, lenient_double
+from incident_analytics.operators.components import connected_components
 from incident_analytics.operators.joins import BROADCAST_ROWS
 from incident_analytics.sources import tables
 
@@ -64,7 +65,7 @@ def _assign(points: DataFrame, centroids: DataFrame) -> DataFrame:
     return joined.select("districtName", "lat", "lon", "w", nearest["cluster"].alias("cluster"), nearest["d"].alias("d2"))
 
 
-def kmeans_by_district(points: DataFrame, k: int = 5, iterations: int = 10, cell: float = 0.02) -> DataFrame:
+def kmeans_by_district(points: DataFrame, k: int = 5, tolerance: float = 1e-4, cell: float = 0.02) -> DataFrame:
     """Weighted k-means (Lloyd's iterations) run separately in every district.
 
     Each iteration is one distributed pass over the weighted points: every point
@@ -72,7 +73,7 @@ def kmeans_by_district(points: DataFrame, k: int = 5, iterations: int = 10, cell
     means combined map-side. Only the centres - at most k per district, a table whose
     size is checked before the first pass - travel between iterations, the way
     MLlib's k-means carries its centres, so the plan does not grow with iterations.
-    Iteration stops early once no centre moves.
+    Iteration goes on until no centre moves by more than ``tolerance`` degrees.
 
     Returns ``districtName, cluster, center_lat, center_lon, rows, mean_distance``;
     ``rows`` counts street rows, and a district with fewer than k distinct places
@@ -87,7 +88,8 @@ def kmeans_by_district(points: DataFrame, k: int = 5, iterations: int = 10, cell
         raise ValueError(f"{districts} districts: too many centre sets to carry between iterations")
     schema = "districtName string, cluster int, lat double, lon double"
     centres = [tuple(r) for r in first.select("districtName", F.col("cluster").cast("int"), "lat", "lon").collect()]
-    for _ in range(iterations):
+    settled = False
+    while not settled:
         assigned = _assign(points, spark.createDataFrame(centres, schema))
         moved = {
             (r[0], r[1]): (r[2], r[3])
@@ -98,8 +100,7 @@ def kmeans_by_district(points: DataFrame, k: int = 5, iterations: int = 10, cell
         }
         # A centre that attracted no point stays where it was.
         updated = [(d, c, *moved.get((d, c), (la, lo))) for d, c, la, lo in centres]
-        if updated == centres:
-            break
+        settled = all(abs(x - y) <= tolerance for new, old in zip(updated, centres) for x, y in zip(new[2:], old[2:]))
         centres = updated
     final = _assign(points, spark.createDataFrame(centres, schema))
     return final.groupBy("districtName", "cluster").agg(
@@ -131,32 +132,27 @@ def _spread(labels: DataFrame) -> DataFrame:
     )
 
 
-def density_cells(points: DataFrame, eps: float = 0.01, min_rows: int = 20, max_rounds: int = 200) -> DataFrame:
+def density_cells(points: DataFrame, eps: float = 0.01, min_rows: int = 20) -> DataFrame:
     """Grid-based density clustering of weighted points (DBSCAN on ``eps``-degree cells).
 
     A cell with at least ``min_rows`` rows is dense. Dense cells that touch (the 8
-    neighbours) form one cluster, of any shape; labels spread between touching
-    dense cells by repeated min-label joins until nothing changes. A sparse cell
-    next to a dense one joins that cluster as its border; every other cell is noise
+    neighbours) form one cluster, of any shape and length: the connected components of the
+    links between touching cells, found in rounds that grow with the logarithm of the longest
+    chain. A sparse cell next to a dense one joins that cluster as its border; every other cell is noise
     (cluster NULL). Returns ``cell_lat, cell_lon, rows, cluster``.
     """
-    spark = points.sparkSession
-    tables.ensure_checkpoint_dir(spark)
+    tables.ensure_checkpoint_dir(points.sparkSession)
     cells = (
         points.groupBy(F.floor(F.col("lat") / eps).alias("cy"), F.floor(F.col("lon") / eps).alias("cx"))
         .agg(F.sum("w").alias("rows"))
         .checkpoint()
     )
-    dense = cells.where(F.col("rows") >= min_rows).select("cy", "cx")
-    labels = dense.select("cy", "cx", F.struct("cy", "cx").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        best = _spread(labels).join(dense, ["cy", "cx"]).groupBy("cy", "cx").agg(F.min("label").alias("label")).checkpoint()
-        changed = best.join(labels.withColumnRenamed("label", "old"), ["cy", "cx"]).where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = best
-        if changed == 0:
-            break
+    dense = cells.where(F.col("rows") >= min_rows).select("cy", "cx", F.struct("cy", "cx").alias("label"))
+    touching = _spread(dense).join(dense.select("cy", "cx", F.col("label").alias("other")), ["cy", "cx"])
+    groups = connected_components(touching, "label", "other")
+    labels = dense.join(groups, F.col("label") == F.col("node"), "left").select(
+        "cy", "cx", F.coalesce("component", "label").alias("label")
+    )
     border = _spread(labels).groupBy("cy", "cx").agg(F.min("label").alias("near"))
     out = cells.join(labels, ["cy", "cx"], "left").join(border, ["cy", "cx"], "left")
     label = F.coalesce(F.col("label"), F.col("near"))

@@ -19,7 +19,7 @@ def test_kmeans_finds_separated_blobs_per_district(spark):
             for i in range(5):
                 for j in range(5):
                     rows.append((d, cy + (i - 2) * 0.001, cx + (j - 2) * 0.001, 2))
-    got = clusters.kmeans_by_district(weighted(spark, rows), k=2, iterations=5).collect()
+    got = clusters.kmeans_by_district(weighted(spark, rows), k=2).collect()
     found = sorted((r.districtName, round(r.center_lat, 6), round(r.center_lon, 6), r.rows) for r in got)
     assert found == [("a", 51.0, -1.0, 50), ("a", 52.0, -2.0, 50), ("b", 54.0, 0.5, 50), ("b", 54.0, 1.5, 50)]
 
@@ -66,3 +66,20 @@ def test_charge_model_ranks_held_out_crimes_better_than_chance(spark, data_root)
     scored = model.transform(labelled.where("fold = 0"))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     assert not math.isnan(auc) and auc > 0.55
+
+
+def test_a_long_chain_of_dense_cells_is_one_cluster(spark):
+    chain = [("d", 50 + 0.01 * i + 0.005, 1.0, 30) for i in range(230)]
+    points = spark.createDataFrame([*chain, ("d", 10.0, 1.0, 30)], "districtName string, lat double, lon double, w long")
+    sizes = clusters.density_cells(points).groupBy("cluster").count().collect()
+    assert sorted(r["count"] for r in sizes) == [1, 230]
+
+
+def test_query_command_prints_every_row(spark, scratch, capsys):
+    from incident_analytics.__main__ import main
+
+    spark.range(1500).selectExpr(
+        "string(id) crimeId", "'d' districtName", "0D latitude", "0D longitude", "'t' crimeType", "'o' lastOutcome"
+    ).write.parquet(scratch + "/published")
+    main(["query", "--input", scratch + "/published", "SELECT crimeId FROM data"], spark)
+    assert len(capsys.readouterr().out.splitlines()) == 1501
