@@ -3,8 +3,7 @@
 Two lines within ``edits`` edits share at least one of ``edits + 1`` segments unchanged. So
 every distinct line is indexed by its segments, and probes the index with the substrings that can
 equal a segment of a line up to ``edits`` characters shorter. Pairs that also agree in their letter
-counts are verified by edit distance in a band of ``2 * edits + 1`` diagonals, one bit for each.
-All steps are column expressions.
+counts are verified by edit distance in a band of ``2 * edits + 1`` diagonals. All steps are column expressions.
 """
 
 from __future__ import annotations
@@ -20,8 +19,9 @@ from incident_analytics.operators.components import connected_components
 EDITS = 2
 #: Shorter lines repeat only when they are equal.
 MIN_LENGTH = 24
-#: Letters whose counts are compared before the edit distance.
-LETTERS = "etaonrsi"
+#: Characters whose counts are compared before the edit distance: the first eight for every pair of lines that
+#: share a key, the others for what is left.
+LETTERS, MORE_LETTERS = "etaonrsi", ("dhlucmfy", "wgpbvkxq", "jz.,-012")
 
 
 def _segment(length: Column, i: int, n: int) -> tuple[Column, Column]:
@@ -57,9 +57,9 @@ def probe_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
-def letter_counts(line: Column, length: Column) -> Column:
-    """The counts of ``LETTERS``, each modulo 256, in the bytes of one integer."""
-    counts = [(length - F.length(F.replace(line, F.lit(c)))).cast("bigint") % 256 for c in LETTERS]
+def letter_counts(line: Column, length: Column, letters: str = LETTERS) -> Column:
+    """The counts of eight ``letters``, each modulo 256, in the bytes of one integer."""
+    counts = [(length - F.length(F.replace(line, F.lit(c)))).cast("bigint") % 256 for c in letters]
     return reduce(lambda a, b: a.bitwiseOR(b), [F.shiftleft(c, 8 * k) for k, c in enumerate(counts)])
 
 
@@ -73,42 +73,15 @@ def letters_apart(a: Column, b: Column) -> Column:
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether the edit distance of two character arrays is at most ``edits``.
-
-    For each number of errors, a bit field says which diagonals of the band are reached after the characters of
-    ``a`` read so far; a character moves all diagonals at once.
-    """
-    width = 2 * edits + 1
-    full = (1 << width) - 1
-
-    def filled(fields: list[Column]) -> Column:
-        out = fields[:1]
-        for field in fields[1:]:  # a character of b alone: one diagonal up, one more error
-            out.append(field.bitwiseOR(F.shiftleft(out[-1], 1)).bitwiseAND(F.lit(full)))
-        return F.struct(*[f.cast("int").alias(f"e{k}") for k, f in enumerate(out)])
-
-    def step(state: Column, i: Column) -> Column:
-        equal = reduce(lambda x, y: x + y, [
-            F.when(F.get(a, i) == F.when(i + (d - edits) >= 0, F.get(b, i + (d - edits))), 1 << d).otherwise(0) for d in range(width)
-        ])
-        old = [state[f"e{k}"] for k in range(edits + 1)]
-        new = [old[0].bitwiseAND(equal)]
-        for k in range(1, edits + 1):
-            new.append(old[k].bitwiseAND(equal).bitwiseOR(old[k - 1]).bitwiseOR(F.shiftright(old[k - 1], 1)))
-        return filled(new)
-
-    start = filled([F.lit(1 << edits)] + [F.lit(0)] * edits)
-    apart = F.size(b) - F.size(a)
-    end = F.aggregate(F.sequence(F.lit(0), F.size(a) - 1), start, step)
-    reached = F.shiftright(end[f"e{edits}"], 1).isNotNull() & (end[f"e{edits}"].bitwiseAND(F.expr("1").cast("int") * F.pow(F.lit(2), apart + edits).cast("int")) != 0)
-    return (F.abs(apart) <= edits) & reached
+    """Whether the edit distance of two texts is at most ``edits``; only a band of ``2 * edits + 1`` diagonals is computed."""
+    return F.levenshtein(a, b, edits) >= 0
 
 
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """Links ``a, b`` between the hashes of different lines within ``edits`` edits; ``lines`` has ``hash, line``."""
     line, length = F.col("line"), F.col("length")
     # Written once, so that lengths and letters are counted per line and not per key.
-    long = lines.withColumn("length", F.length("line")).where(length >= MIN_LENGTH).dropDuplicates(["hash"])
+    long = lines.select("hash", "line").where(F.length("line") >= MIN_LENGTH).distinct().withColumn("length", F.length("line"))
     long = saved(long.withColumn("letters", letter_counts(line, length)), "long-lines")
     index = long.select("hash", "letters", F.explode(segment_keys(line, length, edits)).alias("key"))
     probes = long.select(
@@ -121,12 +94,17 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
         "line-pairs",
     )
     wanted = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
-    # As characters, so that no line is split again for each of its places.
-    texts = saved(long.join(wanted, "hash", "left_semi").select("hash", F.split(line, "").alias("chars")), "line-texts")
-    both = pairs.join(texts.select(F.col("hash").alias("a"), F.col("chars").alias("chars_a")), "a").join(
-        texts.select(F.col("hash").alias("b"), F.col("chars").alias("chars_b")), "b"
+    counts = {f"letters{k}": letter_counts(line, length, more) for k, more in enumerate(MORE_LETTERS)} | {"letters": F.col("letters")}
+    texts = saved(long.join(wanted, "hash", "left_semi").select("hash", "line", *[c.alias(n) for n, c in counts.items()]), "line-texts")
+    # Counts first: most pairs of a large group of copies end there, and their texts need not be sent.
+    counted = pairs.join(texts.select(F.col("hash").alias("a"), *[F.col(n).alias(f"{n}_a") for n in counts]), "a").join(
+        texts.select(F.col("hash").alias("b"), *[F.col(n).alias(f"{n}_b") for n in counts]), "b"
     )
-    return both.where(within_edits(F.col("chars_a"), F.col("chars_b"), edits)).select("a", "b")
+    apart = reduce(lambda x, y: x + y, [letters_apart(F.col(f"{n}_a"), F.col(f"{n}_b")) for n in counts])
+    both = counted.where(apart <= 2 * edits).select("a", "b").join(
+        texts.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a"
+    ).join(texts.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b")
+    return both.where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = EDITS) -> DataFrame:
