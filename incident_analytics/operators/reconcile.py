@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NULL_SPREAD = 256
+NULL_SPREAD = 1 << 20
 KEEP_MODES = ("all", "latest")
 
 

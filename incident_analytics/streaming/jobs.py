@@ -144,12 +144,13 @@ def start_late_outcomes(
 
     An outcome's event time is the first day of its month. The watermark trails the
     latest month seen by ``lateness``; an outcome for a month already behind the
-    watermark is dropped, and that month's state is released.
+    watermark is dropped, and that month's state is released. Rows whose month is
+    missing or no month have no event time and are left out.
     """
     outcomes = read_stream(spark, outcome_path, OUTCOME_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    timed = outcomes.where(F.col("month").isNotNull()).withColumn(
-        "event_time", F.to_timestamp(F.concat(F.col("month"), F.lit("-01")), "yyyy-MM-dd")
-    )
+    timed = outcomes.withColumn(
+        "event_time", F.try_to_timestamp(F.concat(F.col("month"), F.lit("-01")), F.lit("yyyy-MM-dd"))
+    ).where(F.col("event_time").isNotNull())
     counts = (
         timed.withWatermark("event_time", lateness)
         .groupBy("event_time", "month", "outcome_type")

@@ -91,6 +91,16 @@ def test_outcomes_behind_the_lateness_bound_are_dropped(spark, scratch):
     assert got == {("2019-01", "A"): 1, ("2019-06", "A"): 2, ("2019-05", "A"): 1}
 
 
+def test_a_malformed_month_does_not_stop_the_outcome_stream(spark, scratch):
+    o_dir, out = f"{scratch}/outcomes", f"{scratch}/late"
+    # Deliberately corrupted months, made up for the test.
+    rows = [outcome_row("c1", "A", "2019-01"), outcome_row("c2", "A", "2019-13"), outcome_row("c3", "A", "n/a"), outcome_row("c4", "A", None)]
+    drop(outcomes(spark, rows), o_dir, "o1")
+    jobs.start_late_outcomes(spark, o_dir, out).awaitTermination()
+    got = jobs.read_current(spark, f"{out}/table", jobs.LATE_SCHEMA).collect()
+    assert [(r.month, r.outcomes) for r in got] == [("2019-01", 1)]
+
+
 def test_export_stream_recovers_from_a_failed_batch(spark, scratch, monkeypatch):
     expected = sorted_rows(build_export(street(spark, STREET), outcomes(spark, OUTCOMES)))
     s_dir, o_dir, out = f"{scratch}/street", f"{scratch}/outcomes", f"{scratch}/out"
