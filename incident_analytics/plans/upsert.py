@@ -53,11 +53,12 @@ def upsert(
 
 def monthly_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Merge the feeds in ``tables_dir`` into its published table (``crime_records``)."""
-    root = root or tables.job_dir(spark, "published", tables_dir)
-    tables.check_output_location(root, [tables_dir])
     street = tables.read_street_table(spark, tables_dir)
     outcomes = tables.read_outcome_table(spark, tables_dir)
     published = tables.read_records_table(spark, tables_dir)
+    # A changed published table is a new start; a merged copy of the old one would hide its rows.
+    root = root or tables.job_dir(spark, "published", tables_dir, tables.input_fingerprint(spark, [published]))
+    tables.check_output_location(root, [tables_dir])
     tag = tables.input_fingerprint(spark, [street, outcomes])
     return upsert(spark, published, street, outcomes, root, tag)
 

@@ -137,3 +137,9 @@ def test_keyed_outputs_keep_two_snapshots_of_their_own(spark, scratch):
     assert committed == [(1, "earlier"), (4, "b2"), (5, "b3")]
     got = sorted(r.crime_id for r in jobs.read_current(spark, root, jobs.LATEST_SCHEMA).collect())
     assert got == ["c0", "c1", "c2", "c3"]
+
+
+def test_a_table_replaced_in_place_is_counted_anew(spark, scratch):
+    for n in (1, 3):
+        outcomes(spark, [outcome_row("c1", "A", "2019-01")] * n).write.mode("overwrite").parquet(f"{scratch}/outcome_reports.parquet")
+        assert [r.outcomes for r in jobs.stream_late_outcomes(spark, scratch).collect()] == [n]
