@@ -1,14 +1,15 @@
 """Models of how crimes end, learnt from the outcome feed.
 
-* :func:`outcome_category_model` - the distribution of a crime's final outcome
-  (its latest outcome) given its type and district, and for every crime that has
-  no outcome yet the most likely final outcome. Learning is grouped counting; a
+* :func:`outcome_category_model` - the distribution of a closed crime's final outcome
+  given its type and district, and for every open crime the most likely final
+  outcome. Learning is grouped counting; a
   district's counts are shrunk toward its type's distribution, so sparse
   combinations are not over-fitted.
 * :func:`charge_outcome_model` - a logistic regression (Spark MLlib) that predicts
   from crime type, district and small statistical area whether a crime's outcomes
-  will include a charge, trained on crimes with outcomes and scored on every
-  identified crime.
+  will include a charge, trained on crimes with outcomes and scored on every crime.
+
+A street row without an id is a crime of its own.
 """
 
 from __future__ import annotations
@@ -22,37 +23,55 @@ from incident_analytics.operators.joins import broadcast_if_small
 from incident_analytics.sources import tables
 
 CHARGED = "Suspect charged"
+# Statuses of a crime whose final outcome is still to come. No status at all counts as open too.
+OPEN_STATUSES = ("Under investigation", "Awaiting court outcome")
 
 
 def crimes(street: DataFrame) -> DataFrame:
-    """One row per identified crime: ``crime_id, crime_type, districtName, lsoa_code``.
+    """One row per crime: ``crime_id, crime_type, districtName, lsoa_code, published_outcome``.
 
     The crime type is in canonical form (case and spacing variants pooled). A crime
     published more than once keeps the greatest of each attribute, so the result
-    does not depend on row order.
+    does not depend on row order. ``published_outcome`` is the closing status a street row
+    carries, or NULL. Every row without an id is kept as a crime with a NULL ``crime_id``.
     """
-    return (
-        street.where(F.col("crime_id").isNotNull())
-        .groupBy("crime_id")
-        .agg(
-            F.max(canonical_text("crime_type")).alias("crime_type"),
-            F.max(district_from_path("source_file")).alias("districtName"),
-            F.max("lsoa_code").alias("lsoa_code"),
-        )
+    status = F.col("last_outcome_category")
+    rows = street.select(
+        "crime_id",
+        canonical_text("crime_type").alias("crime_type"),
+        district_from_path("source_file").alias("districtName"),
+        "lsoa_code",
+        F.when(~status.isin(*OPEN_STATUSES), status).alias("published_outcome"),
     )
+    attributes = [F.max(c).alias(c) for c in rows.columns if c != "crime_id"]
+    identified = rows.where(F.col("crime_id").isNotNull()).groupBy("crime_id").agg(*attributes)
+    return identified.unionByName(rows.where(F.col("crime_id").isNull()))
 
 
-def final_outcomes(outcomes: DataFrame) -> DataFrame:
-    """Each crime id's latest outcome: greatest month, ties to the greatest type."""
+def latest_statuses(outcomes: DataFrame) -> DataFrame:
+    """Each crime id's latest outcome, open or final: greatest month, ties to the greatest type."""
     best = F.max(F.struct("month", "outcome_type"))
     return (
         outcomes.where(F.col("crime_id").isNotNull() & F.col("outcome_type").isNotNull())
         .groupBy("crime_id")
         .agg(best.alias("b"))
-        .select("crime_id", F.col("b.outcome_type").alias("final_outcome"))
+        .select("crime_id", F.col("b.outcome_type").alias("latest_outcome"))
     )
 
 
+def with_final_outcomes(crimes_df: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """:func:`crimes` with ``final_outcome``, which is NULL for an open crime.
+
+    The latest row of the outcome feed decides; a crime that has none there ends as its street rows say.
+    """
+    latest = F.col("latest_outcome")
+    final = F.when(latest.isNull(), F.col("published_outcome")).when(~latest.isin(*OPEN_STATUSES), latest)
+    # Rows without an id match nothing, so they need not meet in one task of the join.
+    identified = crimes_df.where(F.col("crime_id").isNotNull()).join(latest_statuses(outcomes), "crime_id", "left")
+    without_id = crimes_df.where(F.col("crime_id").isNull()).withColumn("final_outcome", F.col("published_outcome"))
+    return identified.withColumn("final_outcome", final).drop("latest_outcome").unionByName(without_id).drop("published_outcome")
+
+
 # Prior weight, in crimes, of the crime type's outcome distribution when estimating
 # a (type, district) distribution: sparse combinations lean on their type.
 SMOOTHING = 50.0
@@ -99,12 +118,12 @@ def predict_final_outcome(train: DataFrame, to_score: DataFrame, smoothing: floa
 
 
 def outcome_category_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted final outcome for every identified crime that has no outcome yet."""
-    c = crimes(tables.read_street_table(spark, tables_dir))
-    final = final_outcomes(tables.read_outcome_table(spark, tables_dir))
-    train = c.join(final, "crime_id")
-    open_crimes = c.join(final, "crime_id", "left_anti")
-    return predict_final_outcome(train, open_crimes)
+    """Predicted final outcome for every open crime, learnt from the closed ones."""
+    tables.ensure_checkpoint_dir(spark)
+    street, outcomes = tables.read_street_table(spark, tables_dir), tables.read_outcome_table(spark, tables_dir)
+    # Read many times below.
+    known = with_final_outcomes(crimes(street), outcomes).checkpoint()
+    return predict_final_outcome(known.where(F.col("final_outcome").isNotNull()), known.where(F.col("final_outcome").isNull()))
 
 
 def charge_labels(street: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -149,8 +168,10 @@ def score_charges(model, crimes_df: DataFrame) -> DataFrame:
 
 
 def charge_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probability that each identified crime's outcomes will include a charge."""
+    """Probability that each crime's outcomes will include a charge."""
+    tables.ensure_checkpoint_dir(spark)
     street = tables.read_street_table(spark, tables_dir)
     outcomes = tables.read_outcome_table(spark, tables_dir)
-    model = fit_charge_model(charge_labels(street, outcomes))
+    # Every stage of the fit reads the labelled crimes again.
+    model = fit_charge_model(charge_labels(street, outcomes).checkpoint())
     return score_charges(model, crimes(street))

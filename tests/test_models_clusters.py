@@ -41,9 +41,9 @@ def test_density_joins_touching_dense_cells_of_any_shape(spark):
 
 def test_outcome_model_is_no_worse_than_the_overall_mode_on_held_out_crimes(spark, data_root):
     d = f"{data_root}/sf0.1"
-    c = models.crimes(tables.read_street_table(spark, d))
-    final = models.final_outcomes(tables.read_outcome_table(spark, d))
-    labelled = c.join(final, "crime_id").withColumn("fold", F.pmod(F.xxhash64("crime_id"), F.lit(5)))
+    known = models.with_final_outcomes(models.crimes(tables.read_street_table(spark, d)), tables.read_outcome_table(spark, d))
+    labelled = known.where("crime_id IS NOT NULL AND final_outcome IS NOT NULL")
+    labelled = labelled.withColumn("fold", F.pmod(F.xxhash64("crime_id"), F.lit(5))).persist()
     train, test = labelled.where("fold <> 0"), labelled.where("fold = 0")
     pred = models.predict_final_outcome(train, test.select("crime_id", "crime_type", "districtName"))
     scored = pred.join(test.select("crime_id", "final_outcome"), "crime_id")
@@ -56,6 +56,46 @@ def test_outcome_model_is_no_worse_than_the_overall_mode_on_held_out_crimes(spar
     assert acc >= base - 0.01
 
 
+def test_outcome_model_learns_what_differs_by_type_and_district(spark):
+    # Made-up crimes: each type ends its own way, but for one district. A constant answer gets at most half.
+    ends = {("a", "x"): "fined", ("a", "y"): "fined", ("b", "x"): "cautioned", ("b", "y"): "released"}
+    train = spark.createDataFrame([(t, d, o) for (t, d), o in ends.items() for _ in range(200)],
+                                  "crime_type string, districtName string, final_outcome string")
+    asked = spark.createDataFrame([(None, t, d) for t, d in ends], "crime_id string, crime_type string, districtName string")
+    got = {(r.crime_type, r.districtName): r.predicted_outcome for r in models.predict_final_outcome(train, asked).collect()}
+    assert got == ends
+
+
+def test_a_crime_is_open_until_its_latest_status_closes_it(spark):
+    # Made-up rows of the two feeds.
+    street = spark.createDataFrame([
+        ("closed in street", "Offender fined"), ("open in street", "Under investigation"), ("reopened", "Offender fined"),
+        ("closed later", "Under investigation"), ("silent", None), (None, None), (None, "Offender fined"),
+    ], "crime_id string, last_outcome_category string").selectExpr(
+        "*", "'Burglary' crime_type", "'2018-09/2018-09-a-street.csv' source_file", "'E01' lsoa_code")
+    outcomes = spark.createDataFrame([
+        ("reopened", "2018-10", "Offender fined"), ("reopened", "2018-11", "Awaiting court outcome"),
+        ("closed later", "2018-10", "Under investigation"), ("closed later", "2018-11", "Suspect charged"),
+        (None, "2018-11", "Suspect charged"),
+    ], "crime_id string, month string, outcome_type string")
+    got = models.with_final_outcomes(models.crimes(street), outcomes).collect()
+    assert sorted((str(r.crime_id), str(r.final_outcome)) for r in got) == [
+        ("None", "None"), ("None", "Offender fined"), ("closed in street", "Offender fined"), ("closed later", "Suspect charged"),
+        ("open in street", "None"), ("reopened", "None"), ("silent", "None"),
+    ]
+
+
+def test_models_score_every_crime_they_are_for(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    street = tables.read_street_table(spark, d)
+    crimes = street.where("crime_id IS NOT NULL").select("crime_id").distinct().count() + street.where("crime_id IS NULL").count()
+    assert models.charge_outcome_model(spark, d).where("charge_probability BETWEEN 0 AND 1").count() == crimes
+    known = models.with_final_outcomes(models.crimes(street), tables.read_outcome_table(spark, d))
+    predicted = models.outcome_category_model(spark, d)
+    assert predicted.count() == known.where("final_outcome IS NULL").count()
+    assert predicted.where(F.col("predicted_outcome").isNull() | F.col("predicted_outcome").isin(*models.OPEN_STATUSES)).count() == 0
+
+
 def test_charge_model_ranks_held_out_crimes_better_than_chance(spark, data_root):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
