@@ -20,7 +20,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without lines that repeat an earlier document's within two edits."""
+    """All documents, without lines that repeat an earlier document's, also with a word replaced."""
     return lines.drop_repeated_lines(docs)
 
 

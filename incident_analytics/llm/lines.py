@@ -1,9 +1,12 @@
 """Lines that occur in other documents, exactly or with a few characters changed.
 
-Two lines within ``edits`` edits share at least one of ``edits + 1`` segments unchanged. So
-every distinct line is indexed by its segments, and probes the index with the substrings that can
-equal a segment of a line up to ``edits`` characters shorter. Pairs that also agree in their letter
-counts are verified by edit distance in a band of ``2 * edits + 1`` diagonals. All steps are column expressions.
+How many edits are allowed grows with a line's length, so that a line with a word replaced still counts as a
+copy. Lines are compared in bands of length. In a band that allows ``edits`` edits, a line has ``edits + 1``
+segments of fixed length, the first half placed from its start and the others from its end. Of two lines within
+``edits`` edits, one keeps a segment unchanged that has ``i`` edits before it and ``edits - i`` after it at most, if it is
+segment ``i``; so the other line holds it within ``i`` characters of its place from the start, and within ``edits - i`` from the
+end. Every distinct line is indexed by its segments and probes the index at these places. Pairs that also agree in
+their letter counts are verified by edit distance in a band of ``2 * edits + 1`` diagonals. All steps are column expressions.
 """
 
 from __future__ import annotations
@@ -16,45 +19,47 @@ from pyspark.sql import functions as F
 from incident_analytics.llm.storage import saved
 from incident_analytics.operators.components import connected_components
 
-EDITS = 2
 #: Shorter lines repeat only when they are equal.
 MIN_LENGTH = 24
+#: The edits allowed from each length on; of two lines the shorter one decides.
+EDITS = {MIN_LENGTH: 2, 40: 4, 64: 6, 96: 8, 128: 10}
 #: Characters whose counts are compared before the edit distance: the first eight for every pair of lines that
 #: share a key, the others for what is left.
 LETTERS, MORE_LETTERS = "etaonrsi", ("dhlucmfy", "wgpbvkxq", "jz.,-012")
 
 
-def _segment(length: Column, i: int, n: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of segment ``i`` of ``n``; the last ones are longer by one where the length asks for it."""
-    short, rest = F.floor(length / n), length % n
-    return short * i + F.greatest(rest - (n - i), F.lit(0)), short + (rest >= n - i).cast("int")
-
-
-def segment_keys(line: Column, length: Column, edits: int) -> Column:
-    """The keys under which a line is found: one for each of its ``edits + 1`` segments."""
-    n = edits + 1
-    keys = []
-    for i in range(n):
-        start, size = _segment(length, i, n)
-        keys.append(F.xxhash64(length.cast("bigint"), F.lit(i), F.substring(line, start + 1, size)))
-    return F.array(*keys)
-
-
-def probe_keys(line: Column, length: Column, edits: int) -> Column:
-    """The keys of all lines that are at most ``edits`` shorter and can be within ``edits`` edits.
-
-    Lines must have more characters than any segment can be shifted by, ``3 * edits`` at least.
-    """
-    n = edits + 1
-    keys = []
-    for shorter in range(edits + 1):
-        other = length - shorter
-        for i in range(n):
-            start, size = _segment(other, i, n)
-            # Edits before the segment shift it by i at most, and those after it leave this much.
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                keys.append(F.xxhash64(other.cast("bigint"), F.lit(i), F.substring(line, start + shift + 1, size)))
-    return F.array(*keys)
+def length_bands(edits: int | None = None) -> list[tuple[int, int, int, int]]:
+    """Each band's first length, the next one's, its edits and its segments' length; ``edits`` for all lengths, or :data:`EDITS`."""
+    allowed = EDITS if edits is None else {MIN_LENGTH: edits}
+    # Narrow bands, as the shortest line of a band limits its segments; those of the last one are long enough.
+    starts, start = set(allowed), MIN_LENGTH
+    while start < 600:
+        starts.add(start)
+        start = min([start * 5 // 4, *[x for x in allowed if x > start]])
+    ends = [*sorted(starts)[1:], 2**31 - 1 - max(allowed.values())]
+    found = [(start, end, allowed[max(x for x in allowed if x <= start)]) for start, end in zip(sorted(starts), ends)]
+    return [(start, end, n, start // (n + 1)) for start, end, n in found]
+
+
+def _keys(lines: DataFrame, edits: int | None, probe: bool) -> DataFrame:
+    """A row with ``key, edits`` for each segment of each line, or for each place where a similar line's can be."""
+    bands = []
+    for start, end, n, size in length_bands(edits):
+        places = []
+        for i in range(n + 1):
+            # Counted from 1, or from the end if negative.
+            at, shift = (i * size + 1, i) if 2 * i <= n else (-(n - i + 1) * size, n - i)
+            places += [f"struct({i} AS i, {at + k} AS at)" for k in (range(-shift, shift + 1) if probe else [0])]
+        # A line can also be similar to one of the band below.
+        bands.append(f"struct({start} AS start, {end + n * probe} AS end, {n} AS edits, {size} AS size, array({', '.join(places)}) AS places)")
+    own = F.filter(F.expr(f"array({', '.join(bands)})"), lambda b: (b["start"] <= F.col("length")) & (F.col("length") < b["end"]))
+    placed = lines.select("*", F.explode(own).alias("band")).select(
+        "hash", "letters", "line", "band.start", "band.edits", "band.size", F.explode("band.places").alias("place")
+    )
+    return placed.select(
+        "hash", "letters", F.col("edits").cast("tinyint").alias("edits"),
+        F.xxhash64("start", "place.i", F.substring("line", F.col("place.at"), F.col("size"))).alias("key"),
+    )
 
 
 def letter_counts(line: Column, length: Column, letters: str = LETTERS) -> Column:
@@ -72,25 +77,26 @@ def letters_apart(a: Column, b: Column) -> Column:
     return reduce(lambda x, y: x + y, map(apart, range(len(LETTERS))))
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
+def within_edits(a: Column, b: Column, edits: Column) -> Column:
     """Whether the edit distance of two texts is at most ``edits``; only a band of ``2 * edits + 1`` diagonals is computed."""
-    return F.levenshtein(a, b, edits) >= 0
+    return F.call_function("levenshtein", a, b, edits.cast("int")) >= 0
+
 
+def similar_lines(lines: DataFrame, edits: int | None = None) -> DataFrame:
+    """Links ``a, b`` between the hashes of different lines within ``edits`` edits, by default those of :data:`EDITS`.
 
-def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Links ``a, b`` between the hashes of different lines within ``edits`` edits; ``lines`` has ``hash, line``."""
+    ``lines`` has ``hash, line``. Lines under ``MIN_LENGTH`` have no links.
+    """
     line, length = F.col("line"), F.col("length")
     # Written once, so that lengths and letters are counted per line and not per key.
     long = lines.select("hash", "line").where(F.length("line") >= MIN_LENGTH).distinct().withColumn("length", F.length("line"))
     long = saved(long.withColumn("letters", letter_counts(line, length)), "long-lines")
-    index = long.select("hash", "letters", F.explode(segment_keys(line, length, edits)).alias("key"))
-    probes = long.select(
-        F.col("hash").alias("other"), F.col("letters").alias("other_letters"), F.explode(probe_keys(line, length, edits)).alias("key")
-    )
-    near = letters_apart(F.col("letters"), F.col("other_letters")) <= 2 * edits
+    index = _keys(long, edits, probe=False)
+    probes = _keys(long, edits, probe=True).select(F.col("hash").alias("other"), F.col("letters").alias("other_letters"), "key")
+    near = letters_apart(F.col("letters"), F.col("other_letters")) <= 2 * F.col("edits")
     pairs = saved(
         index.join(probes, (index.key == probes.key) & (F.col("hash") != F.col("other")) & near)
-        .select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct(),
+        .select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b"), "edits").distinct(),
         "line-pairs",
     )
     wanted = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
@@ -101,17 +107,17 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
         texts.select(F.col("hash").alias("b"), *[F.col(n).alias(f"{n}_b") for n in counts]), "b"
     )
     apart = reduce(lambda x, y: x + y, [letters_apart(F.col(f"{n}_a"), F.col(f"{n}_b")) for n in counts])
-    both = counted.where(apart <= 2 * edits).select("a", "b").join(
+    both = counted.where(apart <= 2 * F.col("edits")).select("a", "b", "edits").join(
         texts.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a"
     ).join(texts.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b")
-    return both.where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
+    return both.where(within_edits(F.col("line_a"), F.col("line_b"), F.col("edits"))).select("a", "b")
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = EDITS) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int | None = None) -> DataFrame:
     """``<id_col>, text_key, n_lines, repeats, classes`` for every distinct row.
 
     ``repeats`` holds the positions of lines that repeat an earlier one, which is one in a document
-    of smaller id or further up. Lines are linked within ``edits`` edits, and a chain of links
+    of smaller id or further up. Lines are linked as in :func:`similar_lines`, and a chain of links
     makes a class; its first line is no repeat. Lines without a word are not counted. ``text_key`` is a hash of
     id and text. A NULL text has no lines; a NULL id comes first. Rows equal in id and text give one row.
     """
@@ -140,7 +146,7 @@ def text_key(id_col: str, text_col: str) -> Column:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars", edits: int = EDITS
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars", edits: int | None = None
 ) -> DataFrame:
     """All rows, without the lines that repeat an earlier one; other columns as given.
 

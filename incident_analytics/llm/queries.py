@@ -63,7 +63,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many lines each document has, and how many repeat an earlier one within two edits."""
+    """How many lines each document has, and how many repeat an earlier one, also with a word replaced."""
     return lines.repeated_lines(read_documents(spark, tables_dir)).select("doc_id", "n_lines", F.size("repeats").alias("n_repeats"), "repeats")
 
 

@@ -209,6 +209,25 @@ def test_similar_lines_equal_all_edit_distances(spark, edits):
     assert pairs == {(i, j) for i, j in itertools.combinations(range(len(found)), 2) if edit_distance(found[i], found[j]) <= edits} and pairs
 
 
+def test_longer_lines_may_differ_in_a_word(spark):
+    r = random.Random(12)
+    found = []
+    for n in (24, 29, 37, 39, 41, 62, 66, 95, 99, 127, 131, 158, 240, 330):
+        line = "".join(r.choice("abcdefgh ") for _ in range(n))
+        for _ in range(8):
+            at, gone = r.randrange(n), r.randint(0, 12)
+            found.append(line[:at] + "".join(r.choice("abcdefgh") for _ in range(r.randint(0, 12))) + line[at + gone :])
+    found = sorted({x for x in found if len(x) >= lines.MIN_LENGTH})
+
+    def allowed(*pair):
+        return max(n for start, n in lines.EDITS.items() if start <= min(map(len, pair)))
+
+    table = spark.createDataFrame(list(enumerate(found)), "hash long, line string")
+    pairs = {(x.a, x.b) for x in lines.similar_lines(table).collect()}
+    close = [(i, j) for i, j in itertools.combinations(range(len(found)), 2) if abs(len(found[i]) - len(found[j])) <= 10]
+    assert pairs == {(i, j) for i, j in close if edit_distance(found[i], found[j]) <= allowed(found[i], found[j])} and len(pairs) > 50
+
+
 def test_repeated_lines_go(spark, docs, empty):
     line = "This line of text stands in several documents, or nearly so"
     rows = [(5, f"{line}.\nown five", 1), (3, f"own three\n{line}!\n\n{line}.", 1), (9, f"{line}", 1), (7, None, 1), (8, "", 1), (9, f"{line}", 1)]
