@@ -1,8 +1,9 @@
 """Quality rules for documents: counts within the text, and lines that a host repeats everywhere.
 
 A line is boilerplate when many different documents of one host carry it, each time
-between other lines. A line that is common because its whole document was copied keeps its
-neighbours and is not boilerplate; copies are left to deduplication.
+between other lines. Common lines that follow each other, as in menus and footers, form a block, and count by
+what surrounds the block. A line that is common because its whole document was copied is not boilerplate: it keeps its
+neighbours, or its documents have hardly any text of their own. Copies are left to deduplication.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incident_analytics.llm.storage import saved
@@ -26,6 +27,8 @@ MAX_REPEAT_PERCENT = 50
 LINE_LIMIT = 20
 #: Least share of those documents that give the line a neighbour of its own, above and below.
 MIN_CONTEXT_SHARE = 0.5
+#: Documents with a smaller share of their words outside common lines are taken for copies of each other when blocks are judged.
+MIN_OWN_SHARE = 0.2
 #: A document is depleted when a smaller share of its words is left outside boilerplate lines.
 MIN_LEFT_SHARE = 0.3
 
@@ -109,17 +112,29 @@ def assess(
         text_key(id_col, text_col, host_col).alias("text_key"), F.xxhash64(text_col).alias("text_hash"),
     )
     rows = saved(source.mapInArrow(measured, schema), "quality")
-    lines = rows.select("row", "text_hash", F.xxhash64("host", F.lit(0)).alias("host"), F.inline("lines")).withColumn(
-        "line", F.xxhash64("host", "line")
+    lines = rows.select("row", "text_hash", "n_words", "host", F.posexplode("lines").alias("at", "found")).select(
+        "row", "text_hash", "n_words", "at", "found.*",
+        F.xxhash64(F.xxhash64("host", F.lit(0)), "found.line").alias("key")
     )
     varied = [F.count_distinct(c) >= MIN_CONTEXT_SHARE * F.count(c) for c in ("above", "below")]
+    common = (
+        lines.groupBy("key", "text_hash").agg(F.min("above").alias("above"), F.min("below").alias("below"))
+        .groupBy("key").agg(F.count("*").alias("docs"), (varied[0] & varied[1]).alias("varied"))
+        .where(F.col("docs") >= line_limit).select("key", "varied")
+    )
+    shared = saved(lines.drop("line").join(common, "key"), "common-lines")
+    row, block = Window.partitionBy("row"), Window.partitionBy("row", "block")
     boilerplate = (
-        lines.groupBy("line", "text_hash").agg(F.min("above").alias("above"), F.min("below").alias("below"))
-        .groupBy("line").agg(F.count("*").alias("docs"), (varied[0] & varied[1]).alias("varied"))
-        .where((F.col("docs") >= line_limit) & F.col("varied"))
-        .select("line")
+        shared.withColumn("block", F.col("at") - F.row_number().over(row.orderBy("at")))
+        .select(
+            "key", "text_hash", "varied", F.min_by("above", "at").over(block).alias("above"), F.max_by("below", "at").over(block).alias("below"),
+            (F.col("n_words") - F.sum("words").over(row) >= MIN_OWN_SHARE * F.col("n_words")).cast("int").alias("own"),
+        )
+        .groupBy("key", "text_hash", "varied").agg(F.min("above").alias("above"), F.min("below").alias("below"), F.max("own").alias("own"))
+        .groupBy("key", "varied").agg((varied[0] & varied[1] & (F.avg("own") >= MIN_CONTEXT_SHARE)).alias("block_varied"))
+        .where("varied OR block_varied").select("key")
     )
-    marked = lines.join(boilerplate, "line", "left_semi").groupBy("row").agg(
+    marked = shared.join(boilerplate, "key", "left_semi").groupBy("row").agg(
         F.sum("words").alias("lost"), F.sort_array(F.collect_list("pos")).alias("boilerplate")
     )
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))

@@ -111,6 +111,19 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     assert all(kept[i].text == t for i, t, *_ in near)
 
 
+def test_blocks_of_boilerplate_lines_go(spark):
+    r = random.Random(4)
+    menu, footer = "Home and news\nAll our topics\n\nWrite to us", "We use cookies on this site\nAll rights are ours"
+    own = [(i, f"{menu}\n{text(r, 80)} {i}\n{footer}", "h", 0) for i in range(30)]
+    stubs = [(100 + i, f"{text(r, 6)} {i}\n" + "\n".join([footer] * 9), "h", 0) for i in range(5)]
+    body = [text(r, 20).replace("\n", " ") for _ in range(6)]
+    near = [(200 + i, "\n".join([*body[:3], f"edition {i}", *body[3:]]), "h", 0) for i in range(40)]
+    kept = {x.doc_id: x.text for x in quality.keep_good(spark.createDataFrame(own + stubs + near, "doc_id long, text string, source string, n_chars long")).collect()}
+    assert set(kept) == {x[0] for x in own + near}
+    assert all(kept[i].strip("\n") == t[len(menu) : -len(footer)].strip("\n") for i, t, *_ in own)
+    assert all(kept[i] == t for i, t, *_ in near)
+
+
 def plain_repeats(rows, length):
     first = {}
     for i, t in sorted(((i, (t or "").encode()) for i, t in rows), key=lambda x: x[0]):
