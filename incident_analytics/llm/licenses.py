@@ -107,10 +107,17 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None, id_col: s
         .where(F.col("containment") >= MIN_CONTAINMENT)
     )
     best = found.groupBy("id", "license").agg(
-        F.max(F.struct("containment", (-F.col("first_word")).alias("before"), "size")).alias("best")
+        F.max(F.struct("containment", (-F.col("first_word")).alias("before"), "size", "wanted")).alias("best")
     )
+
+    def same_place(x: Column, y: Column) -> Column:
+        return (y["before"] - x["before"] < y["size"]) & (x["before"] - y["before"] < x["size"])
+
+    def resemble(x: Column, y: Column) -> Column:
+        return 2 * F.size(F.array_intersect(x["wanted"], y["wanted"])) >= F.least(F.size(x["wanted"]), F.size(y["wanted"]))
+
     # Templates that differ in a word, such as a version, match one place: the closest counts.
     in_doc = best.groupBy("id").agg(F.collect_list(F.struct("license", "best.*")).alias("all")).select("id", F.inline(F.filter(
-        "all", lambda x: ~F.exists("all", lambda y: (y["containment"] > x["containment"]) & (F.abs(y["before"] - x["before"]) < x["size"]))
+        "all", lambda x: ~F.exists("all", lambda y: (y["containment"] > x["containment"]) & same_place(x, y) & resemble(x, y))
     )))
     return in_doc.select(F.col("id").alias(id_col), "license", (-F.col("before")).alias("first_word"), "containment")

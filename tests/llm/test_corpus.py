@@ -266,6 +266,12 @@ def test_licenses(spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_licenses_side_by_side_are_all_found(spark):
+    header = "Copyright (c) The Authors. All rights reserved.\n" + licenses.NOTICES["BSD"].replace("permitted", "allowed")
+    found = licenses.find_licenses(spark.createDataFrame([(1, header)], "doc_id long, text string"))
+    assert {x.license for x in found.collect()} == {"BSD", "All rights reserved"}
+
+
 def plain_simhash(t):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
