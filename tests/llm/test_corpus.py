@@ -272,6 +272,22 @@ def test_licenses_side_by_side_are_all_found(spark):
     assert {x.license for x in found.collect()} == {"BSD", "All rights reserved"}
 
 
+def test_standard_license_headers(spark):
+    gpl = """
+     * This program is free software; you can redistribute it and/or modify
+     * it under the terms of the GNU General Public License as published by
+     * the Free Software Foundation; either version 2 of the License, or
+     * (at your option) any later version."""
+    texts = {
+        gpl: "GPL-2.0", gpl.replace("General", "Affero General").replace("version 2", "version 3"): "AGPL-3.0", "// SPDX-License-Identifier: ISC\nint x;": "ISC",
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0", "You may share it under the MIT license": "MIT", "Distributed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "This program is free software, and you can modify it if you like": None,
+    }
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted((x.doc_id, x.license) for x in found.collect()) == [(i, x) for i, x in enumerate(texts.values()) if x]
+
+
 def plain_simhash(t):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
