@@ -396,6 +396,14 @@ def test_main_text(spark):
     assert [got[10 + i] for i in range(3)] == [f"Number{i} has own text" for i in range(3)]
 
 
+@pytest.mark.parametrize("wrapper", ['<div class="content has-sidebar">', '<div class="overflow-hidden">', "<form action='/'>", '<div id="modal">'])
+def test_articles_in_wrappers_are_kept(wrapper):
+    article = "<article><p>The text</p><figure><img src=x><figcaption>A caption</figcaption></figure><p>where <math><mi>x</mi></math> is<div class='comments'><article>First!</article></div></article>"
+    page = f"<body>{wrapper}<nav>Menu</nav>{article}<div class='site-footer'>Us</div>"
+    assert pages.main_blocks(page) == (["The text", "A caption", "where", "x", "is"], True)
+    assert pages.main_blocks("<aside><article>Teaser</article></aside><p>A longer text</p>") == (["A longer text"], False)
+
+
 def test_stages_keep_columns_and_clean_documents(spark, data_root):
     import corpus_pipeline
 
