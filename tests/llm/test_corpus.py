@@ -404,6 +404,19 @@ def test_articles_in_wrappers_are_kept(wrapper):
     assert pages.main_blocks("<aside><article>Teaser</article></aside><p>A longer text</p>") == (["A longer text"], False)
 
 
+def test_versions_of_a_page_and_quotations_stay(spark):
+    r = random.Random(7)
+
+    def words(n):
+        return " ".join("".join(r.choice("abcdefghij") for _ in range(6)) for _ in range(n))
+
+    menu, quotation, story = words(12), words(15), words(400)
+    texts = [f"{words(60)} {quotation if i < 2 else words(15)} {words(60)}" for i in range(6)] + [story, f"{story} print", f"{story} updated", f"{story} mobile"]
+    rows = [(i, f"http://a.example/{i}", f"<body><div>{menu}</div><p>{t}</p>") for i, t in enumerate(texts)]
+    got = {x.page_id: x.text for x in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict(enumerate(texts))
+
+
 def test_stages_keep_columns_and_clean_documents(spark, data_root):
     import corpus_pipeline
 
