@@ -225,9 +225,9 @@ def test_similar_lines_equal_all_edit_distances(spark, edits):
 def test_longer_lines_may_differ_in_a_word(spark):
     r = random.Random(12)
     found = []
-    for n in (24, 29, 37, 39, 41, 62, 66, 95, 99, 127, 131, 158, 240, 330):
+    for n in (24, 29, 37, 39, 41, 62, 66, 95, 99, 127, 131, 158, 240, 700):
         line = "".join(r.choice("abcdefgh ") for _ in range(n))
-        for _ in range(8):
+        for _ in range(12):
             at, gone = r.randrange(n), r.randint(0, 12)
             found.append(line[:at] + "".join(r.choice("abcdefgh") for _ in range(r.randint(0, 12))) + line[at + gone :])
     found = sorted({x for x in found if len(x) >= lines.MIN_LENGTH})
@@ -238,7 +238,7 @@ def test_longer_lines_may_differ_in_a_word(spark):
     table = spark.createDataFrame(list(enumerate(found)), "hash long, line string")
     pairs = {(x.a, x.b) for x in lines.similar_lines(table).collect()}
     close = [(i, j) for i, j in itertools.combinations(range(len(found)), 2) if abs(len(found[i]) - len(found[j])) <= 10]
-    assert pairs == {(i, j) for i, j in close if edit_distance(found[i], found[j]) <= allowed(found[i], found[j])} and len(pairs) > 50
+    assert pairs == {(i, j) for i, j in close if edit_distance(found[i], found[j]) <= allowed(found[i], found[j])} and len(pairs) > 100
 
 
 def test_repeated_lines_go(spark, docs, empty):
