@@ -26,7 +26,7 @@ END_OF_WORD = b"Z"
 CACHED_WORDS = 400_000
 
 
-def _byte_of_character() -> dict[str, int]:
+def byte_of_character() -> dict[str, int]:
     """Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = [b for b in range(256) if b not in printable]
@@ -55,7 +55,7 @@ class Encoder:
         self.library = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             model = json.load(f)["model"]
-        bytes_of, end = _byte_of_character(), model.get("end_of_word_suffix") or ""
+        bytes_of, end = byte_of_character(), model.get("end_of_word_suffix") or ""
         self.words = None
         ranks = {}
         special = {t.content for t in self.library.get_added_tokens_decoder().values()}

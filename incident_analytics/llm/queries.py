@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_analytics.llm import (
+    alignment,
     decontaminate,
+    languages,
     licenses,
     lines,
     packing,
@@ -93,3 +95,16 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page."""
     return pages.main_text(read_named(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learnt from two thirds of the labelled ones; the last third is held out to measure accuracy."""
+    docs = read_documents(spark, tables_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = languages.learn(docs.where(~held_out))
+    return languages.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model overlap in each document."""
+    return alignment.align_corpus(read_documents(spark, tables_dir), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
