@@ -16,6 +16,8 @@ after a stop, rewrites the same table from the same inputs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +26,14 @@ from incident_analytics.operators.schema_check import conforms, require
 from incident_analytics.operators.reconcile import apply_outcomes, fill_missing, pair_outcomes
 from incident_analytics.sources import tables
 from incident_analytics.sources.feeds import (
+    OUTCOME_COLUMNS,
     OUTCOME_REQUIRED,
     RECORD_COLUMNS,
+    STREET_COLUMNS,
     STREET_REQUIRED,
     read_outcomes_csv,
     read_street_csv,
+    scan_feed,
     to_incidents,
     to_outcomes,
 )
@@ -75,13 +80,40 @@ def export_tables(
 
 
 def export_csv_feeds(
-    spark: SparkSession, root: str, out: str | None = None, format: str = "parquet", keep: str = "all"
+    spark: SparkSession, root: str, out: str | None = None, format: str = "parquet", keep: str = "all", set_aside: str | None = None
 ) -> DataFrame:
-    """Export straight from a download root of monthly CSV files."""
+    """Export straight from a download root of monthly CSV files, each bound by its own header.
+
+    A file without a required column fails the export, unless ``set_aside`` names a folder: such files then
+    take no part in it, and go there as three tables that replace earlier ones. ``files`` has one row per file
+    with the columns it lacks and its number of rows, ``street`` and ``outcomes`` have the rows.
+    """
     out = out or f"{root.rstrip('/')}-published"
-    return export(
-        spark, read_street_csv(spark, root), read_outcomes_csv(spark, root), out, [root], format=format, keep=keep
-    )
+    if set_aside is None:
+        return export(
+            spark, read_street_csv(spark, root), read_outcomes_csv(spark, root), out, [root], format=format, keep=keep
+        )
+    for place in (out, set_aside):
+        tables.check_output_location(place, [root])
+    tables.check_output_location(set_aside, [out])
+    # The files are parsed once; good and bad rows are then read from this copy.
+    landing = f"{tables.shared_dir(spark)}/incident_analytics/landing-{uuid.uuid4().hex}"
+    good, reports = [], []
+    for kind, columns in (("street", STREET_COLUMNS), ("outcomes", OUTCOME_COLUMNS)):
+        scanned = scan_feed(spark, root, kind, strict=False)
+        scanned.write.parquet(f"{landing}/{kind}")
+        rows = spark.read.schema(scanned.schema).parquet(f"{landing}/{kind}")
+        good.append(rows.where("missing is null").select(*columns))
+        bad = rows.where("missing is not null")
+        tables.write_table(bad.where("not is_header").select(*columns, "missing"), f"{set_aside.rstrip('/')}/{kind}")
+        reports.append(
+            bad.groupBy("source_file", F.lit(kind).alias("kind"), "missing").agg(F.count_if(~F.col("is_header")).alias("rows"))
+        )
+    tables.write_table(reports[0].unionByName(reports[1]), f"{set_aside.rstrip('/')}/files")
+    published = export(spark, *good, out, [root], format=format, keep=keep)
+    fs, path = tables.filesystem(spark, landing)
+    fs.delete(path, True)
+    return published
 
 
 # --------------------------------------------------------------------------- named jobs

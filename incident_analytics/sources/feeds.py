@@ -14,9 +14,14 @@ link between a row and its district is that file name.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType, StructField, StructType
 
 from incident_analytics.functions.columns import district_from_path, strict_double
 from incident_analytics.operators.schema_check import require
@@ -72,41 +77,98 @@ RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 
 # --------------------------------------------------------------------------- CSV files
 
-def scan_csv(spark: SparkSession, glob: str) -> DataFrame:
-    """Every CSV file matching ``glob``: header on, all columns strings, plus ``_file_path``.
+# Columns of a file are read by position first; a file may have this many.
+MAX_CSV_COLUMNS = 40
+
+
+def clean_header_name(name: str | None) -> str:
+    """A header name without a leading byte-order mark, a trailing carriage return and surrounding spaces."""
+    return (name or "").removeprefix("\ufeff").removesuffix("\r").strip(" ")
+
 
-    Columns are named from the header. Each file's header is checked against those
-    names (``enforceSchema=False``), so a file whose columns are in another order
-    fails the read instead of silently binding values to the wrong column. Blank
-    lines are skipped, short rows padded with NULL, and empty fields are NULL.
+def scan_csv(spark: SparkSession, glob: str, names: Sequence[str], required: Sequence[str] = (), strict: bool = True) -> DataFrame:
+    """Every CSV file matching ``glob``, each bound by its own header.
+
+    Returns the columns ``names`` as strings, and ``_file_path``, ``_missing`` and ``_is_header``. A name that a
+    file lacks is NULL in its rows; names compare exactly once :func:`clean_header_name` has cleaned them. Column
+    order, other columns and other files' headers never matter. Empty fields are NULL, blank lines are skipped,
+    short rows are padded with NULL, and quoted fields may hold line breaks.
+
+    A file that lacks a ``required`` name fails the job if ``strict``, naming file and columns. Otherwise all its
+    rows carry the missing names in ``_missing`` (NULL in good files), and so does one more row for the file itself,
+    marked ``_is_header``, so that a file without rows is reported too.
+
+    A file is read whole, by one task, in one pass: its first row names the columns of those that follow.
+    """
+    names, required = list(names), list(required)
+    positions = [f"_c{i}" for i in range(MAX_CSV_COLUMNS + 1)]
+    cells = spark.read.schema(_strings(positions)).csv(glob, header=False, multiLine=True, escape='"', lineSep="\n")
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, name, where, missing, returns = None, None, [], None, False
+        for batch in batches:
+            paths = batch.column(0)
+            # Rows of one file follow one another: each run of equal paths is cut out and bound at once.
+            starts = [0, *(i + 1 for i in pc.indices_nonzero(pc.not_equal(paths[1:], paths[:-1])).to_pylist())]
+            for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+                path = paths[start].as_py()
+                if path != current:
+                    current, name = path, unquote(path)  # Spark gives paths as URIs
+                    raw = [c[start].as_py() for c in batch.columns[1:]]
+                    header, returns = list(map(clean_header_name, raw)), any(x and x.endswith("\r") for x in raw)
+                    if header[-1]:
+                        raise ValueError(f"{name} has more than {MAX_CSV_COLUMNS} columns")
+                    missing = [n for n in required if n not in header] or None
+                    if missing and strict:
+                        raise ValueError(f"{name} lacks the required column(s) {', '.join(missing)}")
+                    where = [header.index(n) if n in header else None for n in names]
+                    if missing:
+                        yield bound([pa.nulls(1, pa.string())] * len(names), name, missing, True, 1)
+                    start += 1
+                rows = batch.slice(start, end - start)
+                if returns:  # its lines may end with a carriage return too, and blank ones hold nothing else
+                    blank = pc.and_(pc.fill_null(pc.equal(rows.column(1), "\r"), False), pc.is_null(rows.column(2)))
+                    rows = rows.filter(pc.invert(blank))
+                if rows.num_rows:
+                    values = [pa.nulls(rows.num_rows, pa.string()) if i is None else rows.column(i + 1) for i in where]
+                    if returns:
+                        values = [pc.replace_substring_regex(v, r"\r\z", "") for v in values]
+                    yield bound(values, name, missing, False, rows.num_rows)
+
+    def bound(columns, path, missing, is_header, n):
+        rest = [pa.array([path] * n), pa.array([missing] * n, pa.list_(pa.string())), pa.array([is_header] * n)]
+        return pa.RecordBatch.from_arrays([*columns, *rest], names=[*slots, "_file_path", "_missing", "_is_header"])
+
+    # Names may hold any character, so they are given at the end only.
+    slots = [f"v{i}" for i in range(len(names))]
+    schema = _strings([*slots, "_file_path"]).add("_missing", ArrayType(StringType())).add("_is_header", BooleanType())
+    rows = cells.select(F.col("_metadata.file_path"), *positions).mapInArrow(bind, schema)
+    return rows.select(*[F.nullif(F.col(v), F.lit("")).alias(n) for v, n in zip(slots, names)], "_file_path", "_missing", "_is_header")
+
+
+def scan_feed(spark: SparkSession, root: str, kind: str, strict: bool = True) -> DataFrame:
+    """Rows of every ``<root>/*/*-<kind>.csv`` file in the raw table's shape, plus ``missing`` and ``is_header`` of :func:`scan_csv`.
+
+    ``kind`` is ``street`` or ``outcomes``.
     """
-    df = spark.read.csv(glob, header=True, enforceSchema=False, mode="PERMISSIVE")
-    return df.withColumn("_file_path", F.col("_metadata.file_path"))
-
-
-def _feed_from_csv(df: DataFrame, header: list[str], required: list[str], label: str) -> DataFrame:
-    required_schema = _strings(required)
-    require(df, required_schema, label=label)
-    present = set(df.columns)
-    cols = [
-        (F.col(f"`{h}`") if h in present else F.lit(None).cast("string")).alias(COLUMN_FOR_HEADER[h])
-        for h in header
-    ]
+    header, required = {
+        "street": (STREET_HEADER, STREET_HEADER_REQUIRED), "outcomes": (OUTCOME_HEADER, OUTCOME_HEADER_REQUIRED),
+    }[kind]
+    df = scan_csv(spark, f"{root.rstrip('/')}/*/*-{kind}.csv", header, required, strict)
     # Path relative to the download root: the folder and the file name.
     source = F.regexp_extract(F.col("_file_path"), r"([^/]+/[^/]+)$", 1).alias("source_file")
-    return df.select(*cols, source)
+    cols = [F.col(f"`{h}`").alias(COLUMN_FOR_HEADER[h]) for h in header]
+    return df.select(*cols, source, F.col("_missing").alias("missing"), F.col("_is_header").alias("is_header"))
 
 
 def read_street_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Street rows of every ``<root>/*/*-street.csv`` file, in the raw table's shape."""
-    df = scan_csv(spark, f"{root.rstrip('/')}/*/*-street.csv")
-    return _feed_from_csv(df, STREET_HEADER, STREET_HEADER_REQUIRED, "street feed")
+    """Street rows of every ``<root>/*/*-street.csv`` file, in the raw table's shape; a file without a required column fails the job."""
+    return scan_feed(spark, root, "street").select(*STREET_COLUMNS)
 
 
 def read_outcomes_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome rows of every ``<root>/*/*-outcomes.csv`` file, in the raw table's shape."""
-    df = scan_csv(spark, f"{root.rstrip('/')}/*/*-outcomes.csv")
-    return _feed_from_csv(df, OUTCOME_HEADER, OUTCOME_HEADER_REQUIRED, "outcome feed")
+    """Outcome rows of every ``<root>/*/*-outcomes.csv`` file, in the raw table's shape; a file without a required column fails the job."""
+    return scan_feed(spark, root, "outcomes").select(*OUTCOME_COLUMNS)
 
 
 # --------------------------------------------------------------------------- typed records

@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from builders import street, street_row
 from incident_analytics.plans.export import export_csv_feeds
+from incident_analytics.sources.feed_files import write_feed_files
 from incident_analytics.sources.feeds import OUTCOME_HEADER, STREET_HEADER, read_outcomes_csv, read_street_csv
 
 STREET_HEAD = ",".join(STREET_HEADER)
@@ -65,16 +67,62 @@ def test_missing_required_header_names_the_column(spark, scratch):
     base = f"{scratch}/bad"
     write(f"{base}/2018-09/2018-09-x-outcomes.csv", ["Crime ID,Month,Outcome kind", "a,2018-09,b"])
     with pytest.raises(Exception, match="Outcome type"):
-        read_outcomes_csv(spark, base)
+        read_outcomes_csv(spark, base).collect()
 
 
-def test_reordered_columns_fail_instead_of_misbinding(spark, scratch):
-    base = f"{scratch}/swapped"
+def test_every_file_is_bound_by_its_own_header(spark, scratch):
+    base = f"{scratch}/mixed"
     write(f"{base}/2018-09/2018-09-a-street.csv", [STREET_HEAD, street_line("a1")])
     swapped = STREET_HEAD.replace("Longitude,Latitude", "Latitude,Longitude")
-    write(f"{base}/2018-10/2018-10-a-street.csv", [swapped, street_line("a2")])
-    with pytest.raises(Exception):
-        read_street_csv(spark, base).select("latitude").collect()
+    write(f"{base}/2018-10/2018-10-a-street.csv", [swapped, street_line("a2", lat="-0.125000", lon="51.500000")])
+    write(f"{base}/2018-10/2018-10 b%20é-street.csv", ["\ufeffExtra, Crime ID, Crime type, Longitude, Latitude, Last outcome category\r", 'x, a3 ,"a ""b"",', 'c",1.5,2.5, y', "", "short"])
+    write(f"{base}/2018-11/2018-11-a-street.csv", [STREET_HEAD + "\r", street_line("a4") + "\r", "\r"])
+    rows = {r.crime_id: r for r in read_street_csv(spark, base).collect()}
+    assert set(rows) == {"a1", "a2", " a3 ", None, "a4"}
+    assert all((rows[i].latitude, rows[i].longitude) == ("51.500000", "-0.125000") for i in ("a1", "a2", "a4"))
+    odd = rows[" a3 "]
+    assert (odd.crime_type, odd.longitude, odd.latitude, odd.last_outcome_category, odd.month) == ('a "b",\nc', "1.5", "2.5", " y", None)
+    assert odd.source_file == "2018-10/2018-10 b%20é-street.csv" and rows["a4"].context is None
+
+
+def test_more_columns_than_can_be_read_is_an_error(spark, scratch):
+    write(f"{scratch}/wide/2018-09/2018-09-a-street.csv", [STREET_HEAD + "".join(f",x{i}" for i in range(40))])
+    with pytest.raises(Exception, match="more than 40 columns"):
+        read_street_csv(spark, f"{scratch}/wide").collect()
+
+
+def test_files_without_a_required_column_are_set_aside_and_reported(spark, root, scratch):
+    write(f"{root}/2018-10/2018-10-b-street.csv", [STREET_HEAD.replace("Crime ID", "Crime Id"), street_line("b1"), street_line("b2")])
+    write(f"{root}/2018-11/2018-11-b-street.csv", ["Month,Latitude"])
+    write(f"{root}/2018-10/2018-10-b-outcomes.csv", ["Crime ID,Month", "aa02,2018-10"])
+    with pytest.raises(Exception, match="lacks the required column"):
+        export_csv_feeds(spark, root, out=f"{scratch}/strict")
+    for _ in range(2):  # a second run replaces the first
+        out = export_csv_feeds(spark, root, out=f"{scratch}/published", set_aside=f"{scratch}/aside")
+        assert out.count() == 5
+        files = {r.source_file: (r.kind, r.missing, r.rows) for r in spark.read.parquet(f"{scratch}/aside/files").collect()}
+        assert files == {
+            "2018-10/2018-10-b-street.csv": ("street", ["Crime ID"], 2),
+            "2018-11/2018-11-b-street.csv": ("street", ["Crime ID", "Longitude", "Crime type", "Last outcome category"], 0),
+            "2018-10/2018-10-b-outcomes.csv": ("outcomes", ["Outcome type"], 1),
+        }
+        # Accepted and set-aside rows add up to the input.
+        aside = spark.read.parquet(f"{scratch}/aside/street")
+        assert aside.count() + 4 == 6 and {r.crime_type for r in aside.collect()} == {"Burglary"}
+
+
+def test_written_feed_files_read_back_as_the_same_rows(spark, scratch):
+    sources = ["d-1/2018-09-x-street.csv", "d-2/2018-09-x-street.csv", "d-2/unknown-street.csv"]
+    made = [street_row(f"c{i}", source=sources[i % 2], outcome=o) for i, o in enumerate(['say "no", now', "two\nlines", " padded ", None, "\\", "é,"] * 5)]
+    rows = street(spark, made)
+    swapped = ",".join(reversed(STREET_HEADER)) + "\r"
+    files = spark.createDataFrame([(sources[0], STREET_HEAD), (sources[1], swapped), (sources[2], STREET_HEAD)], "file_path string, header_line string")
+    back = read_street_csv(spark, write_feed_files(rows, files, f"{scratch}/written"))
+    assert sorted(map(str, back.collect())) == sorted(map(str, rows.collect()))
+    assert os.path.getsize(f"{scratch}/written/{sources[2]}") == len(STREET_HEAD) + 1
+    assert os.listdir(scratch) == ["written"]
+    with pytest.raises(FileExistsError):
+        write_feed_files(rows, files, f"{scratch}/written")
 
 
 def test_no_files_raises(spark, scratch):
@@ -91,4 +139,4 @@ def test_command_line_export_kpi_and_query(spark, root, scratch, capsys):
     assert main(["kpi", "--input", out, "--kind", "count", "--by", "districtName", "--limit", "10"], spark=spark) == 0
     assert main(["query", "--input", out, "SELECT count(*) AS n FROM data;"], spark=spark) == 0
     printed = capsys.readouterr().out
-    assert "published 5 rows" in printed and "east-orwin" in printed and "|5  |" in printed
+    assert "published 5 rows" in printed and "east-orwin" in printed and printed.endswith("\nn\n5\n")
