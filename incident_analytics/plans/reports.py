@@ -28,17 +28,16 @@ def run_report(
     limit: int | None = metrics.DEFAULT_LIMIT,
     format: str = "parquet",
 ) -> DataFrame:
-    """The report job: ``kind`` is ``count`` or ``percent``, ``order`` ``asc`` or ``desc``.
+    """The report job on any table: ``kind`` is ``count`` or ``percent``, ``order`` ``asc`` or ``desc``.
 
-    Parameters are checked before any data is read: an unknown kind, order or group
-    column raises ``ValueError``.
+    Every column of the table at ``path`` may be a group column. Parameters are checked before any row is
+    counted: an unknown kind, order or group column raises ``ValueError``.
     """
     if kind not in metrics.KINDS:
         raise ValueError(f"kind must be one of {metrics.KINDS}, got {kind!r}")
     if order not in metrics.ORDERS:
         raise ValueError(f"order must be one of {metrics.ORDERS}, got {order!r}")
-    df = tables.read_table(spark, path, format=format)
-    return metrics.report(df, kind, by, order, limit)
+    return metrics.report(tables.read_any_table(spark, path, format), kind, by, order, limit)
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,6 +89,12 @@ def kpi_percent_by_district_type(spark: SparkSession, tables_dir: str) -> DataFr
     return metrics.shares(_records(spark, tables_dir), ["districtName", "crimeType"])
 
 
+def report_any_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent of raw street rows by police area and last outcome: the report job on a table other than the published one."""
+    path = tables.table_path(tables_dir, tables.STREET_TABLE)
+    return run_report(spark, path, "percent", ["falls_within", "last_outcome_category"], "desc", 1000)
+
+
 # --------------------------------------------------------------------------- further breakdowns
 
 def top_types_per_district(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
@@ -176,6 +181,10 @@ KPI_PERCENT_BY_DISTRICT_TYPE_SQL = f"""
 SELECT districtName, crimeType, {_pct_sql('count(*)', '(SELECT count(*) FROM crime_records)')} AS percent
 FROM crime_records GROUP BY 1, 2
 """
+REPORT_ANY_COLUMN_SQL = f"""
+SELECT falls_within, last_outcome_category, {_pct_sql('count(*)', '(SELECT count(*) FROM street_reports)')} AS percent
+FROM street_reports GROUP BY 1, 2 ORDER BY 3 DESC, 1 NULLS FIRST, 2 NULLS FIRST LIMIT 1000
+"""
 TOP_TYPES_PER_DISTRICT_SQL = """
 SELECT * FROM (
   SELECT districtName, crimeType, count(*) AS rows,

@@ -197,6 +197,20 @@ def read_table(
     return df
 
 
+def read_any_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
+    """Any table in ``path``, with the columns it has.
+
+    JSON Lines that hold the published crime table, which never lacks its text columns, are read with that table's schema;
+    only other JSON tables take a pass to find their columns.
+    """
+    if format != "json":
+        return read_table(spark, path, format, schema=None)
+    keys = spark.read.text(path).limit(1).select(F.json_object_keys("value").alias("keys")).first()
+    never_null = {f.name for f in RECORD_SCHEMA.fields if f.dataType.simpleString() == "string"}
+    published = keys is not None and never_null <= set(keys["keys"] or ()) <= set(RECORD_SCHEMA.names)
+    return read_table(spark, path, format, schema=RECORD_SCHEMA if published or keys is None else None)
+
+
 # --------------------------------------------------------------------------- versioned tables
 # A versioned table is a folder of complete snapshots, ``<root>/snapshot-<n>-<tag>``.
 # A snapshot counts only once its write job has committed (Spark's ``_SUCCESS``

@@ -39,6 +39,8 @@ CASES = [
     (sql.sql_view_register, sql.SQL_VIEW_REGISTER_SQL),
     (sql.sql_missing_district, sql.SQL_MISSING_DISTRICT_SQL),
     (sql.sql_adhoc, sql.SQL_ADHOC_SQL),
+    (sql.sql_script, sql.SQL_SCRIPT_SQL),
+    (reports.report_any_column, reports.REPORT_ANY_COLUMN_SQL),
     (quality.null_profile, quality.NULL_PROFILE_SQL),
     (quality.force_mismatch, quality.FORCE_MISMATCH_SQL),
     (quality.coordinate_quality, quality.COORDINATE_QUALITY_SQL),

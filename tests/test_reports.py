@@ -58,6 +58,43 @@ def test_sql_accepts_trailing_semicolon_and_lists(spark):
     assert spark.table("data").columns == sorted(spark.table("data").columns)
 
 
+@pytest.mark.parametrize("text,statements", [
+    ("SELECT 1", ["SELECT 1"]),
+    (" SELECT 1 ;; \n SELECT ';', \";\", `a;b` ; ", ["SELECT 1", "SELECT ';', \";\", `a;b`"]),
+    ("SELECT 'it''s; \\'; x';SELECT r'\\';SELECT 2", ["SELECT 'it''s; \\'; x'", "SELECT r'\\'", "SELECT 2"]),
+    ("-- first; not a statement\nSELECT 1 -- one; '\n; /* a; /* b; */ c; */ ; SELECT 4/2-1", ["-- first; not a statement\nSELECT 1 -- one; '", "SELECT 4/2-1"]),
+    ("SELECT 1; /* open; SELECT 2", ["SELECT 1"]),
+    ("SELECT 1; begin SELECT 2; SELECT 3; end", ["SELECT 1", "begin SELECT 2; SELECT 3; end"]),
+    (" ; -- nothing", []),
+])
+def test_split_statements(text, statements):
+    assert sql.split_statements(text) == statements
+
+
+def test_script_stops_at_the_first_statement_that_fails(spark):
+    sql.register(records(spark, [("a", "x")]))
+    script = "CREATE OR REPLACE TEMPORARY VIEW one AS SELECT 1 AS n; {}; CREATE OR REPLACE TEMPORARY VIEW two AS SELECT n + 1 AS n FROM one; SELECT n FROM two"
+    for bad in ("SELECT nothing FROM data", "SELECT raise_error('stop') FROM data"):
+        with pytest.raises(Exception, match="nothing|stop"):
+            sql.run(spark, script.format(bad))
+        assert not spark.catalog.tableExists("two")
+    assert [r.n for r in sql.run(spark, script.format("SELECT n FROM one")).collect()] == [2]
+    with pytest.raises(ValueError):
+        sql.run(spark, " ; ")
+
+
+def test_report_on_any_table(spark, scratch):
+    rows = spark.createDataFrame([("north", None), ("north", 3), ("south", None)], "area string, level int")
+    rows.write.parquet(f"{scratch}/p")
+    rows.write.json(f"{scratch}/j")
+    for path, format in ((f"{scratch}/p", "parquet"), (f"{scratch}/j", "json")):
+        assert [tuple(r) for r in reports.run_report(spark, path, "count", ["area"], format=format).collect()] == [("north", 2), ("south", 1)]
+        with pytest.raises(ValueError, match="districtName"):
+            reports.run_report(spark, path, "count", ["districtName"], format=format)
+    records(spark, [("a", "x")]).drop("latitude").write.json(f"{scratch}/r")
+    assert reports.run_report(spark, f"{scratch}/r", "count", ["latitude"], format="json").collect()[0]["count"] == 1
+
+
 def test_rollup_and_pivot(spark, scratch):
     df = records(spark, [("a", "x"), ("a", "y"), ("b", "x")])
     path = f"{scratch}/t"
