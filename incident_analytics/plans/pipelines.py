@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from incident_analytics.operators import metrics
 from incident_analytics.plans.export import EXPORT_INCIDENTS_SQL, export_tables
+from incident_analytics.sources import tables
 
 
 def export_and_report(
@@ -24,7 +25,8 @@ def export_and_report(
     format: str = "parquet",
 ) -> DataFrame:
     """Export the raw tables in ``tables_dir`` and run one report on the result."""
-    published = export_tables(spark, tables_dir, format=format)
+    out = tables.job_dir(spark, "export_and_report", tables_dir)
+    published = export_tables(spark, tables_dir, out=out, format=format)
     return metrics.report(published, kind, by, order, limit)
 
 

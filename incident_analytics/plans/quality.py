@@ -24,6 +24,7 @@ from incident_analytics.functions.columns import (
     month_span,
 )
 from incident_analytics.operators import headers
+from incident_analytics.operators.joins import broadcast_if_small
 from incident_analytics.sources import tables
 from incident_analytics.sources.feeds import OUTCOME_COLUMNS, STREET_COLUMNS
 
@@ -225,7 +226,7 @@ def quarantine(
         path = f"{out.rstrip('/')}/{name}"
         tables.write_table(tagged, path, partition_by=("status",))
         reports.append(
-            spark.read.parquet(path).where(F.col("status") == "quarantined").groupBy("source_file").agg(_count())
+            spark.read.schema(tagged.schema).parquet(path).where(F.col("status") == "quarantined").groupBy("source_file").agg(_count())
         )
     per_file = reports[0].unionByName(reports[1])
     return per_file.join(failing, per_file["source_file"] == failing["_failed"]).select(
@@ -242,6 +243,19 @@ def quarantine_bad_headers(spark: SparkSession, tables_dir: str, out: str | None
     )
 
 
+def district_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Street rows whose file names no district or another one than is usual for their police force, with the usual one.
+
+    A force's usual district is the one that most of its rows name (ties to the smallest); rows without a district don't vote.
+    """
+    rows = _street(spark, tables_dir).select("crime_id", "month", "falls_within", "source_file", district_from_path("source_file").alias("districtName"))
+    votes = rows.where("districtName != ''").groupBy("falls_within", "districtName").agg(_count("n"))
+    usual = votes.groupBy(F.col("falls_within").alias("force")).agg(F.min_by("districtName", F.struct(-F.col("n"), "districtName")).alias("usual_district"))
+    joined = rows.join(broadcast_if_small(usual), F.col("falls_within").eqNullSafe(F.col("force")), "left").drop("force")
+    problem = F.when(F.col("districtName") == "", "missing").when(F.col("districtName") != F.col("usual_district"), "conflict")
+    return joined.withColumn("problem", problem).where("problem is not null")
+
+
 # --------------------------------------------------------------------------- reference SQL
 # The same results in plain SQL over the raw tables, for the tests.
 
@@ -346,3 +360,13 @@ SELECT c.file_path, c.missing, count(*) AS rows
 FROM chk c JOIN rows_ r ON r.source_file = c.file_path
 WHERE NOT c.conforms GROUP BY c.file_path, c.missing
 """
+DISTRICT_REPAIR_SQL = r"""
+WITH rows_ AS (
+  SELECT crime_id, month, falls_within, source_file,
+         regexp_extract(regexp_extract(source_file, '[^/]*$'), '^[0-9]{4}-[0-9]{2}-(.*)-street\.csv$', 1) AS districtName FROM street_reports),
+usual AS (
+  SELECT falls_within, districtName AS usual_district FROM rows_ WHERE districtName <> '' GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY falls_within ORDER BY count(*) DESC, districtName) = 1)
+SELECT crime_id, month, r.falls_within, source_file, districtName, usual_district, CASE WHEN districtName = '' THEN 'missing' ELSE 'conflict' END AS problem
+FROM rows_ r LEFT JOIN usual u ON r.falls_within = u.falls_within WHERE districtName = '' OR districtName <> usual_district
+"""

@@ -148,6 +148,39 @@ def charge_rate_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("districtName", "crimes", "charged", (F.col("charged") / F.col("crimes")).alias("rate"))
 
 
+def district_peer_comparison(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Each district's charge rate beside the mean rate of the ``k`` districts whose mix of crime types is most like its own.
+
+    Mixes are compared by the shares that they don't have in common. Identified crimes count once per type, rows without an id each.
+    """
+    records = _records(spark, tables_dir).where("districtName != ''").select("districtName", "crimeId", "crimeType", "lastOutcome")
+    named = F.col("crimeId") != "None"
+    crimes = records.where(named).select("districtName", "crimeId", "crimeType").distinct().drop("crimeId").unionByName(
+        records.where(~named).select("districtName", "crimeType")
+    )
+    counts = crimes.groupBy("districtName", "crimeType").agg(F.count(F.lit(1)).alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("districtName"))
+    mixes = counts.select("districtName", "crimeType", share.alias("share"))
+    # A type that all districts have none of lets districts meet that share no other.
+    nothing = mixes.select("districtName", F.lit(None).cast("string").alias("crimeType"), F.lit(0.0).alias("share")).distinct()
+    mixes = mixes.unionByName(nothing).withColumn("crimeType", F.coalesce(F.concat(F.lit("="), "crimeType"), F.lit("")))
+    other = mixes.select(F.col("districtName").alias("peer"), "crimeType", F.col("share").alias("peer_share"))
+    distances = mixes.join(other, "crimeType").where("districtName != peer").groupBy("districtName", "peer").agg(
+        F.round(2 - 2 * F.sum(F.least("share", "peer_share")), 9).alias("distance")
+    )
+    nearest = distances.withColumn("rank", F.row_number().over(Window.partitionBy("districtName").orderBy("distance", "peer"))).where(F.col("rank") <= k)
+    charged = F.when(named, F.struct("crimeId"))
+    rates = records.groupBy("districtName").agg(
+        F.try_divide(F.count_distinct(F.when(F.col("lastOutcome") == CHARGED, charged)), F.count_distinct(charged)).alias("charge_rate")
+    )
+    peers = nearest.join(rates.select(F.col("districtName").alias("peer"), F.col("charge_rate").alias("rate")), "peer").groupBy("districtName").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "peer")))["peer"].alias("peers"), F.avg("rate").alias("peer_rate")
+    )
+    return rates.join(peers, "districtName", "left").select(
+        "districtName", F.coalesce("peers", F.array().cast("array<string>")).alias("peers"), "charge_rate", "peer_rate"
+    )
+
+
 # --------------------------------------------------------------------------- reference SQL
 # The same results in plain SQL over ``crime_records``. Percentages are rounded half
 # away from zero on the shortest decimal text of the double, as Spark's round does.
@@ -211,3 +244,21 @@ SELECT districtName, count(*) AS crimes, CAST(sum(charged) AS BIGINT) AS charged
        CAST(sum(charged) AS DOUBLE) / count(*) AS rate
 FROM per GROUP BY 1
 """
+DISTRICT_PEER_COMPARISON_SQL = """
+WITH r AS (SELECT * FROM crime_records WHERE districtName <> ''),
+crimes AS (
+  SELECT districtName AS d, crimeType AS t FROM (SELECT DISTINCT districtName, crimeId, crimeType FROM r WHERE crimeId <> 'None')
+  UNION ALL SELECT districtName, crimeType FROM r WHERE crimeId = 'None'),
+districts AS (SELECT DISTINCT d FROM crimes), types AS (SELECT DISTINCT t FROM crimes),
+mix AS (
+  SELECT d, t, count(c.x) / sum(count(c.x)) OVER (PARTITION BY d) AS s
+  FROM districts CROSS JOIN types LEFT JOIN (SELECT d, t, 1 AS x FROM crimes) c USING (d, t) GROUP BY d, t),
+near AS (
+  SELECT a.d, b.d AS p, row_number() OVER (PARTITION BY a.d ORDER BY round(sum(abs(a.s - b.s)), 9), b.d) AS k
+  FROM mix a JOIN mix b ON a.t = b.t AND a.d <> b.d GROUP BY 1, 2),
+rates AS (
+  SELECT districtName AS d, count(DISTINCT CASE WHEN crimeId <> 'None' AND lastOutcome = 'Suspect charged' THEN crimeId END)
+         / nullif(count(DISTINCT CASE WHEN crimeId <> 'None' THEN crimeId END), 0) AS rate FROM r GROUP BY 1)
+SELECT r.d AS districtName, coalesce(list(n.p ORDER BY n.k) FILTER (n.p IS NOT NULL), []) AS peers, r.rate AS charge_rate, avg(x.rate) AS peer_rate
+FROM rates r LEFT JOIN near n ON n.d = r.d AND n.k <= 5 LEFT JOIN rates x ON x.d = n.p GROUP BY r.d, r.rate
+"""

@@ -21,6 +21,7 @@ from incident_analytics.functions.columns import (
     SERIES_END,
     SERIES_START,
     district_from_path,
+    month_from_index,
     month_index,
     month_span,
 )
@@ -138,6 +139,32 @@ def monthly_trend_forecast(
     )
 
 
+def area_crime_forecast(spark: SparkSession, tables_dir: str, tested_months: int = 6) -> DataFrame:
+    """Next month's crimes for every small area, and forecasts of the newest months beside what happened then.
+
+    A forecast sees earlier months only. It lies between the area's own monthly mean and that of all areas: the more the areas'
+    means differ beyond what chance explains, the more the own one counts.
+    """
+    street = tables.read_street_table(spark, tables_dir).where("lsoa_code is not null")
+    counts = street.groupBy("lsoa_code", month_index("month").alias("at")).agg(F.count(F.lit(1)).alias("n")).where("at is not null")
+    newest = tables.read_street_table(spark, tables_dir).agg(F.max(month_index("month"))).scalar()
+    targets = F.explode(F.sequence(newest - (tested_months - 1), newest + 1))
+    before = F.when(F.col("at") < F.col("target"), F.col("n"))
+    areas = counts.withColumn("newest", newest).select("*", targets.alias("target")).groupBy("target", "lsoa_code").agg(
+        F.sum(before).alias("total"), F.min(F.when(before.isNotNull(), F.col("at"))).alias("first"),
+        F.sum(F.when(F.col("at") == F.col("target"), F.col("n")).otherwise(0)).alias("actual"), F.first("newest").alias("newest"),
+    ).where("total is not null")
+    # Per target: the months seen so far, and how far the areas' means spread.
+    overall = areas.groupBy("target").agg((F.col("target") - F.min("first")).alias("months"), F.avg("total").alias("mean"), F.var_pop("total").alias("variance"))
+    # Counts vary by chance as much as their mean; what is left of the variance tells the areas apart.
+    own = F.coalesce(F.greatest(F.lit(0.0), F.try_divide(F.col("variance") - F.col("mean"), F.col("variance"))), F.lit(0.0))
+    forecast = (F.col("mean") + own * (F.col("total") - F.col("mean"))) / F.col("months")
+    return areas.join(F.broadcast(overall), "target").select(
+        "lsoa_code", month_from_index("target").alias("month"), forecast.alias("forecast"),
+        F.when(F.col("target") <= F.col("newest"), F.col("actual")).alias("actual"),
+    )
+
+
 # --------------------------------------------------------------------------- reference SQL
 # The same results in plain SQL over ``street_reports``, for the tests.
 

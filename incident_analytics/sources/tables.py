@@ -12,7 +12,6 @@
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import os
 import tempfile
@@ -124,34 +123,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(base + "/checkpoints")
 
 
-@functools.lru_cache(maxsize=1)
-def build_id() -> str:
-    """A digest of this library's source files.
-
-    Default output folders include it, so streaming progress, snapshots and exports
-    written by one build of the library are never resumed or read by another whose
-    jobs may lay them out differently.
-    """
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    h = hashlib.sha256()
-    for folder, _, files in sorted(os.walk(package)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                h.update(os.path.relpath(os.path.join(folder, name), package).encode())
-                with open(os.path.join(folder, name), "rb") as f:
-                    h.update(f.read())
-    return h.hexdigest()[:12]
+# Part of every default output folder. Raise it when jobs change how they lay out what they keep there.
+LAYOUT = "v1"
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """Stable default output folder for ``job`` over the given inputs.
 
-    The same job over the same inputs, run by the same build of this library,
-    always gets the same folder: a re-run replaces the earlier output, and a
-    restarted stream resumes from its saved progress.
+    The same job over the same inputs always gets the same folder: a re-run replaces
+    the earlier output, and a restarted stream resumes from its saved progress.
     """
     digest = hashlib.sha256("\n".join(_normalise(i) for i in inputs).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/incident_analytics/{build_id()}/{job}/{digest}"
+    return f"{shared_dir(spark)}/incident_analytics/{LAYOUT}/{job}/{digest}"
 
 
 # --------------------------------------------------------------------------- the published table
@@ -259,15 +242,46 @@ def write_snapshot(df: DataFrame, root: str, tag: str) -> str:
     return path
 
 
+def file_states(spark: SparkSession, dfs: list[DataFrame]) -> list[str]:
+    """Path, size and modification time of every file behind ``dfs``, sorted; each folder is listed once."""
+    files = {f for df in dfs for f in df.inputFiles()}
+    found = []
+    for folder in {f.rpartition("/")[0] for f in files}:
+        fs, path = filesystem(spark, folder)
+        found += [f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}" for st in fs.listStatus(path)]
+    paths = {str(filesystem(spark, f)[1]) for f in files}
+    return sorted(x for x in found if x.rsplit("|", 2)[0] in paths)
+
+
 def input_fingerprint(spark: SparkSession, dfs: list[DataFrame]) -> str:
-    """A short digest of the files behind ``dfs`` (paths, sizes, modification times).
+    """A short digest of the files behind ``dfs``, from their metadata alone."""
+    return hashlib.sha256("\n".join(file_states(spark, dfs)).encode()).hexdigest()[:16]
 
-    Reads only file metadata, so it identifies a batch of input without a job.
-    """
+
+def row_fingerprint(dfs: list[DataFrame]) -> str:
+    """A short digest of the rows of ``dfs``, the same for the same rows in any order and in any files."""
     parts = []
     for df in dfs:
-        for f in sorted(df.inputFiles()):
-            fs, p = filesystem(spark, f)
-            st = fs.getFileStatus(p)
-            parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
+        columns = [F.col(f"`{c}`") for c in sorted(df.columns)]
+        hashes = [F.xxhash64(F.lit(seed), *columns) for seed in (1, 2)]
+        parts.append(df.agg(F.count(F.lit(1)), *[F.sum(h.cast("decimal(38,0)")) for h in hashes]).first())
+    return hashlib.sha256(repr([tuple(map(str, p)) for p in parts]).encode()).hexdigest()[:16]
+
+
+def resumable_dir(spark: SparkSession, job: str, tables_dir: str, names: list[str]) -> str:
+    """The folder where ``job`` goes on with the named tables as files are added to them.
+
+    The files seen so far are recorded there. If one of them has changed or is gone, what was read can't be taken back: the job
+    gets a new folder and so starts from the first row.
+    """
+    now = set(file_states(spark, [read_named(spark, tables_dir, n) for n in names]))
+    base = job_dir(spark, job, tables_dir)
+    fs, path = filesystem(spark, base)
+    runs = sorted(int(st.getPath().getName()[4:]) for st in fs.listStatus(path)) if fs.exists(path) else [0]
+    run = f"{base}/run-{runs[-1]}"
+    seen = {r.file for r in spark.read.schema("file string").parquet(f"{run}/seen").collect()} if runs[-1] else {""}
+    if not seen <= now:
+        run, seen = f"{base}/run-{runs[-1] + 1}", set()
+    if now - seen or not seen:
+        spark.createDataFrame([(f,) for f in sorted(now - seen)], "file string").coalesce(1).write.mode("append").parquet(f"{run}/seen")
+    return run

@@ -127,8 +127,7 @@ def read_published(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_export_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published crime table kept current from the two feeds read as streams."""
-    files = tables.input_fingerprint(spark, [tables.read_street_table(spark, tables_dir), tables.read_outcome_table(spark, tables_dir)])
-    out = tables.job_dir(spark, "stream_export", tables_dir, files)
+    out = tables.resumable_dir(spark, "stream_export", tables_dir, [tables.STREET_TABLE, tables.OUTCOME_TABLE])
     street = tables.table_path(tables_dir, tables.STREET_TABLE)
     outcomes = tables.table_path(tables_dir, tables.OUTCOME_TABLE)
     tables.check_output_location(out, [tables_dir])

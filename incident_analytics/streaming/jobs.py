@@ -41,9 +41,7 @@ def _writer(df: DataFrame, out: str, trigger: dict | None):
 
 
 def _paths(spark: SparkSession, tables_dir: str, job: str, table: str) -> tuple[str, str]:
-    # A table replaced in place gets a new folder, and so a stream that starts from its first row.
-    files = tables.input_fingerprint(spark, [tables.read_named(spark, tables_dir, table)])
-    return tables.table_path(tables_dir, table), tables.job_dir(spark, job, tables_dir, files)
+    return tables.table_path(tables_dir, table), tables.resumable_dir(spark, job, tables_dir, [table])
 
 
 # --------------------------------------------------------------------------- running counts

@@ -1,6 +1,6 @@
 """Feed-quality jobs on small tables built here (all rows made up for the test)."""
 
-from builders import outcome_row, street_row, write_tables
+from builders import outcome_row, outcomes as outcome_rows, street, street_row, write_tables
 from incident_analytics.plans import outcomes, quality
 
 
@@ -63,3 +63,11 @@ def test_outcome_history_orders_and_deduplicates(spark, scratch):
     assert steps == {("A", "B"): 1, ("B", "C"): 1}
     mult = {r.outcomes: r.crimes for r in outcomes.outcome_multiplicity(spark, folder).collect()}
     assert mult == {4: 1}
+
+
+def test_quarantine_of_empty_feeds(spark, scratch):
+    files = spark.createDataFrame([("a/2018-09-x-street.csv", "Month")], "file_path string, header_line string")
+    assert quality.quarantine(spark, street(spark, []), outcome_rows(spark, []), files, f"{scratch}/out").count() == 0
+    rows = [street_row("a", source="a/2018-09-x-street.csv"), street_row("b")]
+    (failed,) = quality.quarantine(spark, street(spark, rows), outcome_rows(spark, []), files, f"{scratch}/out").collect()
+    assert failed.rows == 1 and spark.read.parquet(f"{scratch}/out/street").count() == 2

@@ -5,7 +5,20 @@ import os
 import pytest
 
 import support
-from incident_analytics.plans import estimates, export, outcomes, places, quality, reports, sql, trends, upsert
+from incident_analytics.plans import (
+    estimates,
+    export,
+    follow_up,
+    near_repeats,
+    outcomes,
+    places,
+    quality,
+    register,
+    reports,
+    sql,
+    trends,
+    upsert,
+)
 from incident_analytics.streaming import jobs as streaming_jobs
 
 CASES = [
@@ -74,6 +87,16 @@ CASES = [
     (places.repeat_locations, places.REPEAT_LOCATIONS_SQL),
     (places.top_locations_per_district, places.TOP_LOCATIONS_PER_DISTRICT_SQL),
     (estimates.approx_top_locations, estimates.APPROX_TOP_LOCATIONS_SQL),
+    (follow_up.unresolved_curve_by_district, follow_up.UNRESOLVED_CURVE_BY_DISTRICT_SQL),
+    (follow_up.open_share_by_month, follow_up.OPEN_SHARE_BY_MONTH_SQL),
+    (follow_up.outcome_history_latest_change, follow_up.OUTCOME_HISTORY_LATEST_CHANGE_SQL),
+    (near_repeats.near_repeat_patterns, near_repeats.NEAR_REPEAT_PATTERNS_SQL),
+    (register.crime_register, register.CRIME_REGISTER_SQL),
+    (register.crime_versions, register.CRIME_VERSIONS_SQL),
+    (register.published_table_delta, register.PUBLISHED_TABLE_DELTA_SQL),
+    (quality.district_repair, quality.DISTRICT_REPAIR_SQL),
+    (places.hot_spot_changes, places.HOT_SPOT_CHANGES_SQL),
+    (reports.district_peer_comparison, reports.DISTRICT_PEER_COMPARISON_SQL),
     (streaming_jobs.stream_district_month_counts, trends.MONTHLY_COUNTS_BY_DISTRICT_SQL),
     (streaming_jobs.stream_latest_outcome, streaming_jobs.STREAM_LATEST_OUTCOME_SQL),
     (streaming_jobs.stream_dedup_crimes, streaming_jobs.STREAM_DEDUP_CRIMES_SQL),

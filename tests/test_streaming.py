@@ -4,6 +4,7 @@ import os
 
 from builders import outcome_row, outcomes, street, street_row
 from incident_analytics.plans.export import build_export
+from incident_analytics.sources import tables
 from incident_analytics.streaming import export as stream_export
 from incident_analytics.streaming import jobs
 
@@ -143,3 +144,17 @@ def test_a_table_replaced_in_place_is_counted_anew(spark, scratch):
     for n in (1, 3):
         outcomes(spark, [outcome_row("c1", "A", "2019-01")] * n).write.mode("overwrite").parquet(f"{scratch}/outcome_reports.parquet")
         assert [r.outcomes for r in jobs.stream_late_outcomes(spark, scratch).collect()] == [n]
+
+
+def test_a_stream_goes_on_when_a_file_is_added(spark, scratch):
+    folder = f"{scratch}/street_reports.parquet"
+    drop(street(spark, [street_row("c1"), street_row("c2")]), folder, "one")
+    count = lambda: sum(r.crimes for r in jobs.stream_district_month_counts(spark, scratch).collect())
+    out = lambda: tables.resumable_dir(spark, "stream_district_month_counts", scratch, ["street_reports"])
+    assert count() == 2
+    first = out()
+    drop(street(spark, [street_row("c3")]), folder, "two")
+    assert count() == 3 and out() == first
+    assert sorted(f for f in os.listdir(f"{first}/_checkpoint/commits") if f[0] != ".") == ["0", "1"]  # two batches, not all anew
+    drop(street(spark, [street_row("c4")]), folder, "one")
+    assert count() == 2 and out() != first

@@ -25,6 +25,20 @@ def test_batch_replaces_mentioned_crimes_and_keeps_the_rest(spark, scratch):
     assert len([s for s in tables.list_snapshots(spark, root) if s[2]]) == 1
 
 
+def test_a_batch_merged_before_adds_no_rows_without_an_id_again(spark, scratch):
+    old = published(spark, [("c1", "a", 1.0, 2.0, "T", "Open"), ("None", "a", None, None, "T", "None")])
+    batches = {
+        "A": ([street_row("c1", outcome="From A"), street_row(None, ctype="A")], []),
+        "B": ([street_row("c1", outcome="From B"), street_row(None, ctype="B")], []),
+    }
+    root = f"{scratch}/published"
+    for step, name in enumerate("ABABB"):  # each time from files of its own
+        folder = write_tables(spark, f"{scratch}/{step}", *batches[name], records=old)
+        got = sorted((r.crimeId, r.crimeType, r.lastOutcome) for r in upsert.monthly_upsert(spark, folder, root).collect())
+        nameless = [("None", c, "None") for c in ("AT" if step == 0 else "ABT")]
+        assert got == [*nameless, ("c1", "Burglary", f"From {name}")]
+
+
 def test_stopped_run_leaves_previous_table_current(spark, scratch):
     root = f"{scratch}/versioned"
     df = published(spark, [("c1", "a", 1.0, 2.0, "T", "Open")])
