@@ -14,6 +14,7 @@ from __future__ import annotations
 import dataclasses
 import functools
 import hashlib
+import itertools
 import os
 import re
 from collections.abc import Iterator
@@ -116,39 +117,42 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.space = self.b.piece_to_id("▁")
+        self.sizes_a, self.sizes_b = (np.array([len(x) for x in table], np.int64) for table in (self.bytes_a, self.bytes_b))
+        # Every id as text with the sign that follows it: A's ids end with a bar after a group's last one, B's with a semicolon.
+        self.signed = np.array([f"{i}{sign}" for table, last in ((self.bytes_a, "|"), (self.bytes_b, ";")) for sign in (",", last) for i in range(len(table))], object)
         self.words: dict[str, tuple | None] = {}
 
     def learn(self, words: list[str]) -> None:
         """Align words, each with the space before it; one that a tokenizer doesn't give back as it is gets None."""
-        ids_a = [e.ids for e in self.a.encode_batch(words, add_special_tokens=False)]
+        ids_a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
         ids_b = [ids or [self.space] for ids in self.b.encode([w[1:] for w in words], num_threads=1)]
-        good = []
-        for word, a, b in zip(words, ids_a, ids_b):
-            whole = word.encode()
-            if b"".join(map(self.bytes_a.__getitem__, a)) == whole == b"".join(map(self.bytes_b.__getitem__, b)):
-                good.append((word, a, b))
-            else:
-                self.words[word] = None
-        if not good:
+
+        def same(ids: list[int], table: list[bytes], text: str) -> bool:
+            return b"".join(map(table.__getitem__, ids)) == text.encode()
+
+        flat, whole = itertools.chain.from_iterable, "".join(words)
+        if not (same(flat(ids_a), self.bytes_a, whole) and same(flat(ids_b), self.bytes_b, whole)):
+            good = [same(a, self.bytes_a, w) and same(b, self.bytes_b, w) for w, a, b in zip(words, ids_a, ids_b)]
+            self.words.update((w, None) for w, ok in zip(words, good) if not ok)
+            words, ids_a, ids_b = (list(itertools.compress(x, good)) for x in (words, ids_a, ids_b))
+        if not words:
             return
-        a, b = (np.fromiter((i for x in good for i in x[k]), np.int64) for k in (1, 2))
-        sizes_a, sizes_b = (np.array([len(table[i]) for i in ids.tolist()], np.int64) for ids, table in ((a, self.bytes_a), (b, self.bytes_b)))
-        found = align(sizes_a, sizes_b)
-        pairs = np.repeat(a, found.links.sizes()) << 32 | b[found.links.columns]
-        # Ids in the order of groups, A's before B's, each with the sign that follows it.
+        a, b = (np.array(list(flat(ids)), np.int64) for ids in (ids_a, ids_b))
+        found = align(self.sizes_a[a], self.sizes_b[b])
+        pairs = (np.repeat(a, found.links.sizes()) << 32 | b[found.links.columns]).tobytes()
+        # The ids' texts in the order of groups, A's before B's.
         last_a, last_b = (np.append(g[1:] != g[:-1], True) for g in (found.group_a, found.group_b))
+        number = np.concatenate([a + len(self.bytes_a) * last_a, b + 2 * len(self.bytes_a) + len(self.bytes_b) * last_b])
         order = np.argsort(np.concatenate([2 * found.group_a, 2 * found.group_b + 1]), kind="stable")
-        signed = [f"{i}{'|' if end else ','}" for i, end in zip(a.tolist(), last_a.tolist())] + [f"{i}{';' if end else ','}" for i, end in zip(b.tolist(), last_b.tolist())]
-        signed = [signed[i] for i in order.tolist()]
-        at_a = at_b = 0
-        for word, one_a, one_b in good:
-            to_a, to_b = at_a + len(one_a), at_b + len(one_b)
-            first, last = found.links.ends[at_a], found.links.ends[to_a]
-            self.words[word] = (
-                len(one_a), len(one_b), int(found.group_a[to_a - 1] - found.group_a[at_a]) + 1, int(last - first),
-                int(found.group_links[at_a:to_a].sum()), pairs[first:last].tobytes(), "".join(signed[at_a + at_b : to_a + to_b]),
-            )
-            at_a, at_b = to_a, to_b
+        signed = self.signed[number[order]].tolist()
+        n_a, n_b = (np.array(list(map(len, ids))) for ids in (ids_a, ids_b))
+        ends_a, ends = np.cumsum(n_a), np.cumsum(n_a + n_b)
+        groups = np.diff(found.group_a[ends_a - 1], prepend=-1)
+        links = found.links.ends[ends_a]
+        together = np.add.reduceat(found.group_links, ends_a - n_a)
+        rows = zip(words, *(x.tolist() for x in (n_a, n_b, groups, np.diff(links, prepend=0), together, links, ends)))
+        for word, one_a, one_b, n_groups, n_links, n_together, link, end in rows:
+            self.words[word] = one_a, one_b, n_groups, n_links, n_together, pairs[8 * (link - n_links) : 8 * link], "".join(signed[end - one_a - one_b : end])
 
     def texts(self, texts: list[str | None]) -> Iterator[tuple[list[int], str, np.ndarray, np.ndarray]]:
         """Numbers, groups, distinct linked pairs and how often each occurs, for every text."""
