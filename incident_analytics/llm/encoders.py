@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 #: The split of byte-level BPE vocabularies.
 BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: The split of lower-cased word vocabularies, for Latin-1 text.
-WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^\sa-zªµºß-öø-ÿ0-9²³¹¼-¾]+")
+WORD = re.compile(r"[a-zªµºß-öø-ÿ]+|'(?:[stmd]|re|ve|ll)|[0-9²³¹¼-¾]|[^\sa-zªµºß-öø-ÿ0-9²³¹¼-¾]+")
 UNUSUAL = re.compile(r"[^\t\n\r -~¡-¬®-ÿ]|<\|")
 #: Closes a word in place of the vocabulary's ``</w>``; lower-cased text holds no capital.
 END_OF_WORD = b"Z"

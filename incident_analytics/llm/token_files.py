@@ -28,6 +28,8 @@ from incident_analytics.llm.encoders import encoder
 BLOCK_TOKENS = 1 << 20
 #: A pair must occur this often in a block to become a rule.
 MIN_PAIRS = 6
+#: Pairs are hashed to numbers of this many bits by an odd factor.
+HASH_BITS, HASH_FACTOR = 20, np.uint64(0x9E3779B97F4A7C15)
 #: Rounds of replacing end when one shortens the block by less than this share.
 LEAST_GAIN = 0.01
 
@@ -42,14 +44,17 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     rules, spans = [np.empty((0, 2), np.uint32)], np.empty(0, np.uint32)
     while len(symbols) > 1:
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
-        kinds, inverse, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-        weight = counts[inverse]
+        # A pair can't be frequent if all pairs with its hash together are not; only the others are sorted.
+        hashed = (pairs * HASH_FACTOR >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+        maybe = np.flatnonzero(np.bincount(hashed, minlength=1 << HASH_BITS)[hashed] >= MIN_PAIRS)
+        kinds, kind, counts = np.unique(pairs[maybe], return_inverse=True, return_counts=True)
+        weight, inverse = np.zeros(len(pairs), np.int32), np.zeros(len(pairs), np.int32)
+        weight[maybe], inverse[maybe] = counts[kind], kind
         weight[weight < MIN_PAIRS] = 0
-        padded = np.concatenate([[0], weight, [0]])
+        padded = np.pad(weight, 1)
         chosen = (weight > padded[:-2]) & (weight >= padded[2:])
         at = np.flatnonzero(chosen)
-        used, times = np.unique(inverse[at], return_counts=True)
-        used = used[times >= MIN_PAIRS]
+        used = np.flatnonzero(np.bincount(inverse[at], minlength=1) >= MIN_PAIRS)
         if not len(used):
             break
         number = np.full(len(kinds), -1, np.int64)
@@ -59,9 +64,10 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
         size = np.concatenate([np.ones(base, np.uint32), spans])
         rules.append(pair)
         spans = np.concatenate([spans, size[pair].sum(1, dtype=np.uint32)])
-        before = len(symbols)
+        before, left = len(symbols), np.ones(len(symbols), bool)
         symbols[at] = number[inverse[at]].astype(np.uint64)
-        symbols = np.delete(symbols, at + 1)
+        left[at + 1] = False
+        symbols = symbols[left]
         if before - len(symbols) < LEAST_GAIN * before:
             break
     return symbols.astype(np.uint32), np.concatenate(rules), spans, base
