@@ -35,34 +35,38 @@ def close_pairs(crimes: DataFrame, bands: tuple[int, ...] = BANDS) -> DataFrame:
 
     Space is cut into cubes as wide as the last band is long, so the two ends of a close pair lie in the same cube or in
     neighbouring ones, anywhere on Earth. Each place looks into its own cube and half of those around it, which meets every
-    pair of places once. Crimes at one place in one month are counted, not joined.
+    pair of places once. The crimes around a place are added up by band and month before they are paired with its own, so
+    pairs of crimes are never listed.
     """
     lat, lon, size = F.radians("latitude"), F.radians("longitude"), float(bands[-1])
     at = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
     placed = crimes.select("*", *[(EARTH_RADIUS * v).alias(k) for k, v in at.items()])
     cube = [F.floor(F.col(k) / size) for k in at]
+    place = ["latitude", "longitude", *at]
+
     around = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1) if (i, j, k) >= (0, 0, 0)]
-    fields = ["latitude", "longitude", "month", "n", *at]
-    left = placed.select("type", *[F.col(c).alias(f"{c}_a") for c in fields], *[c.alias(f"c{i}") for i, c in enumerate(cube)])
-    steps = F.explode(F.array(*[F.struct(*[F.lit(v).alias(f"d{i}") for i, v in enumerate(step)]) for step in around]))
-    left = left.withColumn("step", steps).select(
-        "type", *[f"{c}_a" for c in fields], *[(F.col(f"c{i}") + F.col(f"step.d{i}")).alias(f"c{i}") for i in range(3)],
+    steps = F.explode(F.array(*[F.struct(*[F.lit(v).alias(f"d{i}") for i, v in enumerate(step)]) for step in around])).alias("step")
+    centres = placed.select("type", *place).distinct().select("type", *[F.col(c).alias(f"{c}_a") for c in place], *[c.alias(f"c{i}") for i, c in enumerate(cube)], steps)
+    centres = centres.select(
+        "type", *[f"{c}_a" for c in place], *[(F.col(f"c{i}") + F.col(f"step.d{i}")).alias(f"c{i}") for i in range(3)],
         (F.greatest(*[F.abs(f"step.d{i}") for i in range(3)]) == 0).alias("home"),
     )
-    right = placed.select("type", *[F.col(c).alias(f"{c}_b") for c in fields], *[c.alias(f"c{i}") for i, c in enumerate(cube)])
-
-    def key(side):
-        return F.struct(*[F.col(f"{c}_{side}").alias(c) for c in ("latitude", "longitude", "month")])
+    others = placed.select("type", *[F.col(c).alias(f"{c}_b") for c in place], F.col("month").alias("month_b"), "n", *[c.alias(f"c{i}") for i, c in enumerate(cube)])
 
     # Straight through the Earth: compared with chords, no distance needs an arc function.
     chord = sum((F.col(f"{k}_a") - F.col(f"{k}_b")) ** 2 for k in at)
     band = F.when((F.col("latitude_a") == F.col("latitude_b")) & (F.col("longitude_a") == F.col("longitude_b")), 0)
     for metres in bands:
         band = band.when(chord <= (2 * EARTH_RADIUS * math.sin(metres / 2 / EARTH_RADIUS)) ** 2, metres)
-    apart = (
-        left.join(right, ["type", "c0", "c1", "c2"]).where(~F.col("home") | (key("a") < key("b")))
-        .select("type", band.alias("band"), F.abs(F.col("month_a") - F.col("month_b")).alias("lag"), (F.col("n_a") * F.col("n_b")).alias("pairs"))
-        .where("band is not null")
+    onward = F.struct("latitude_a", "longitude_a") <= F.struct(F.col("latitude_b").alias("latitude_a"), F.col("longitude_b").alias("longitude_a"))
+    near = (
+        centres.join(others, ["type", "c0", "c1", "c2"]).where(~F.col("home") | onward)
+        .groupBy("type", F.col("latitude_a").alias("latitude"), F.col("longitude_a").alias("longitude"), band.alias("band"), "month_b")
+        .agg(F.sum("n").alias("n_b")).where("band is not null")
+    )
+    # At one place every two months meet once; what happened there in one month is paired by a formula.
+    apart = crimes.join(near, ["type", "latitude", "longitude"]).where("band > 0 or month < month_b").select(
+        "type", "band", F.abs(F.col("month") - F.col("month_b")).alias("lag"), (F.col("n") * F.col("n_b")).alias("pairs")
     )
     together = crimes.where("n > 1").select("type", F.lit(0).alias("band"), F.lit(0).alias("lag"), F.expr("n * (n - 1) div 2").alias("pairs"))
     return apart.unionByName(together).groupBy("type", "band", "lag").agg(F.sum("pairs").alias("pairs"))
