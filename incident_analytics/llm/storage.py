@@ -6,7 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incident_analytics.sources.tables import read_named, shared_dir
+from incident_analytics.sources.tables import filesystem, read_named, shared_dir
+
+#: Folders that this process has written and not removed.
+_written: list[str] = []
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,9 +21,22 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 
     Cuts the lineage: what follows can be recomputed from these files when an executor is
     lost, and Python work before the cut runs once however often the result is used. The
-    folder (``<shared>/llm/<label>-<random>``) can be deleted when the job's result is no longer read.
+    folder (``<shared>/llm/<label>-<random>``) stays until :func:`remove_saved` is called.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/llm/{label}-{uuid.uuid4().hex}"
+    _written.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_saved(spark: SparkSession) -> int:
+    """Delete all tables that :func:`saved` has written in this process, and return their number.
+
+    Results of corpus jobs are read from such tables, so write or collect a result before.
+    """
+    removed = 0
+    while _written:
+        fs, path = filesystem(spark, _written.pop())
+        removed += fs.delete(path, True)
+    return removed
