@@ -1,135 +1,144 @@
-"""Lines that occur in other documents, exactly or with a few characters changed.
-
-How many edits are allowed grows with a line's length, so that a line with a word replaced still counts as a
-copy. Lines are compared in bands of length. In a band that allows ``edits`` edits, a line has ``edits + 1``
-segments of fixed length, the first half placed from its start and the others from its end. Of two lines within
-``edits`` edits, one keeps a segment unchanged that has ``i`` edits before it and ``edits - i`` after it at most, if it is
-segment ``i``; so the other line holds it within ``i`` characters of its place from the start, and within ``edits - i`` from the
-end. Every distinct line is indexed by its segments and probes the index at these places. Pairs that also agree in
-their letter counts are verified by edit distance in a band of ``2 * edits + 1`` diagonals. All steps are column expressions.
+"""Lines that occur in other documents, exactly or with a few words changed.
+
+An edit replaces, adds or removes one word, and how many are allowed grows with a line's length. Case, punctuation
+and white space do not count. For the comparison every word becomes one character, so that the edit distance of two
+such codes is that of the lines in words. Lines are compared in bands of length. In a band that allows ``edits``
+edits, a line has ``edits + 1`` segments of fixed length, the first half placed from its start and the others from its
+end. Of two lines within ``edits`` edits, one keeps a segment unchanged that has ``i`` edits before it and ``edits - i``
+after it at most, if it is segment ``i``; so the other line holds it within ``i`` words of its place from the start, and
+within ``edits - i`` from the end. Every distinct line is indexed by its segments and probes the index at these
+places. Lines that meet at a segment are first compared with one of them, which joins large groups of copies; only those not
+joined by then are compared with each other. Pairs are verified by edit distance in a band of ``2 * edits + 1``
+diagonals. All steps are column expressions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incident_analytics.llm.storage import saved
 from incident_analytics.operators.components import connected_components
 
-#: Shorter lines repeat only when they are equal.
-MIN_LENGTH = 24
-#: The edits allowed from each length on; of two lines the shorter one decides.
-EDITS = {MIN_LENGTH: 2, 40: 4, 64: 6, 96: 8, 128: 10}
-#: Characters whose counts are compared before the edit distance: the first eight for every pair of lines that
-#: share a key, the others for what is left.
-LETTERS, MORE_LETTERS = "etaonrsi", ("dhlucmfy", "wgpbvkxq", "jz.,-012")
+#: The words that may differ, from each number of words on; of two lines the shorter one decides. Shorter lines
+#: repeat only when they are equal.
+EDITS = {6: 1, 12: 2, 20: 3, 32: 4}
+#: From this number of words on, longer segments find no fewer wrong pairs.
+LAST_BAND = 120
+#: Scripts written without spaces between words: each of their characters counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
+def words(line: Column) -> Column:
+    """The words that are compared: runs of letters and digits, in lower case."""
+    # Such scripts take three bytes a character, so most lines need no search for them.
+    spaced = F.when(F.octet_length(line) > 2 * F.length(line), F.regexp_replace(line, UNSPACED, " $1 ")).otherwise(line)
+    return F.filter(F.split(F.lower(spaced), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
+
 
+def coded(words: Column) -> Column:
+    """A text with one character for each word, the same for equal words; two words share one once in a million times."""
+    def code(word: Column) -> Column:  # ten bits of each half of a surrogate pair
+        return F.hex(F.xxhash64(word).bitwiseAND(F.lit(0x03FF03FF)) + F.lit(0xD800DC00))
 
-def length_bands(edits: int | None = None) -> list[tuple[int, int, int, int]]:
-    """Each band's first length, the next one's, its edits and its segments' length; ``edits`` for all lengths, or :data:`EDITS`."""
-    allowed = EDITS if edits is None else {MIN_LENGTH: edits}
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
+
+
+def length_bands(edits: dict[int, int]) -> list[tuple[int, int, int, int]]:
+    """Each band's first length, the next one's, its edits and its segments' length."""
     # Narrow bands, as the shortest line of a band limits its segments; those of the last one are long enough.
-    starts, start = set(allowed), MIN_LENGTH
-    while start < 600:
+    start = min(edits)
+    starts = {*edits}
+    while start < LAST_BAND:
         starts.add(start)
-        start = min([start * 5 // 4, *[x for x in allowed if x > start]])
-    ends = [*sorted(starts)[1:], 2**31 - 1 - max(allowed.values())]
-    found = [(start, end, allowed[max(x for x in allowed if x <= start)]) for start, end in zip(sorted(starts), ends)]
+        start = min([max(start + 1, start * 5 // 4), *[x for x in edits if x > start]])
+    ends = [*sorted(starts)[1:], 2**31 - 1 - max(edits.values())]
+    found = [(start, end, edits[max(x for x in edits if x <= start)]) for start, end in zip(sorted(starts), ends)]
     return [(start, end, n, start // (n + 1)) for start, end, n in found]
 
 
-def _keys(lines: DataFrame, edits: int | None, probe: bool) -> DataFrame:
-    """A row with ``key, edits`` for each segment of each line, or for each place where a similar line's can be."""
+def _keys(lines: DataFrame, edits: dict[int, int]) -> DataFrame:
+    """A row ``node, edits, indexed, key`` for each place of a line where a similar line's segment can be; its own segments are ``indexed``."""
     bands = []
     for start, end, n, size in length_bands(edits):
         places = []
         for i in range(n + 1):
             # Counted from 1, or from the end if negative.
             at, shift = (i * size + 1, i) if 2 * i <= n else (-(n - i + 1) * size, n - i)
-            places += [f"struct({i} AS i, {at + k} AS at)" for k in (range(-shift, shift + 1) if probe else [0])]
+            places += [f"struct({i} AS i, {at + k} AS at, {k == 0} AS own)".lower() for k in range(-shift, shift + 1)]
         # A line can also be similar to one of the band below.
-        bands.append(f"struct({start} AS start, {end + n * probe} AS end, {n} AS edits, {size} AS size, array({', '.join(places)}) AS places)")
-    own = F.filter(F.expr(f"array({', '.join(bands)})"), lambda b: (b["start"] <= F.col("length")) & (F.col("length") < b["end"]))
-    placed = lines.select("*", F.explode(own).alias("band")).select(
-        "hash", "letters", "line", "band.start", "band.edits", "band.size", F.explode("band.places").alias("place")
+        bands.append(f"struct({start} AS start, {end} AS end, {n} AS edits, {size} AS size, array({', '.join(places)}) AS places)")
+    near = F.filter(F.expr(f"array({', '.join(bands)})"), lambda b: (b["start"] <= F.col("length")) & (F.col("length") < b["end"] + b["edits"]))
+    placed = lines.select("node", "length", "code", F.explode(near).alias("band")).select(
+        "node", "length", "code", "band.start", "band.end", "band.edits", "band.size", F.explode("band.places").alias("place")
     )
     return placed.select(
-        "hash", "letters", F.col("edits").cast("tinyint").alias("edits"),
-        F.xxhash64("start", "place.i", F.substring("line", F.col("place.at"), F.col("size"))).alias("key"),
+        "node", F.col("edits").cast("tinyint").alias("edits"), (F.col("place.own") & (F.col("length") < F.col("end"))).alias("indexed"),
+        F.xxhash64("start", "place.i", F.substring("code", F.col("place.at"), F.col("size"))).alias("key"),
     )
 
 
-def letter_counts(line: Column, length: Column, letters: str = LETTERS) -> Column:
-    """The counts of eight ``letters``, each modulo 256, in the bytes of one integer."""
-    counts = [(length - F.length(F.replace(line, F.lit(c)))).cast("bigint") % 256 for c in letters]
-    return reduce(lambda a, b: a.bitwiseOR(b), [F.shiftleft(c, 8 * k) for k, c in enumerate(counts)])
-
-
-def letters_apart(a: Column, b: Column) -> Column:
-    """A lower bound of twice the edits between two lines, from their :func:`letter_counts`."""
-    def apart(k: int) -> Column:
-        byte = F.abs(F.shiftrightunsigned(a, 8 * k).bitwiseAND(F.lit(255)) - F.shiftrightunsigned(b, 8 * k).bitwiseAND(F.lit(255)))
-        return F.least(byte, 256 - byte)
-
-    return reduce(lambda x, y: x + y, map(apart, range(len(LETTERS))))
+def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a, b, edits``) whose edit distance is at most ``edits``; only a band of ``2 * edits + 1`` diagonals is computed."""
+    both = pairs.join(lines.select(F.col("node").alias("a"), F.col("code").alias("code_a")), "a").join(
+        lines.select(F.col("node").alias("b"), F.col("code").alias("code_b")), "b"
+    )
+    return both.where(F.call_function("levenshtein", "code_a", "code_b", F.col("edits").cast("int")) >= 0).select("a", "b")
 
 
-def within_edits(a: Column, b: Column, edits: Column) -> Column:
-    """Whether the edit distance of two texts is at most ``edits``; only a band of ``2 * edits + 1`` diagonals is computed."""
-    return F.call_function("levenshtein", a, b, edits.cast("int")) >= 0
+def _pairs(a: Column, b: Column) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), F.col("edits")]
 
 
-def similar_lines(lines: DataFrame, edits: int | None = None) -> DataFrame:
-    """Links ``a, b`` between the hashes of different lines within ``edits`` edits, by default those of :data:`EDITS`.
+def similar_lines(lines: DataFrame, edits: dict[int, int]) -> DataFrame:
+    """Links ``a, b`` that join all lines which differ in few words, directly or through other lines.
 
-    ``lines`` has ``hash, line``. Lines under ``MIN_LENGTH`` have no links.
+    ``lines`` has ``node, length, code``: a row for each distinct line, its number of words and their :func:`coded` text.
+    ``edits`` gives the words that may differ from each number of words on. Lines with fewer words have no links.
     """
-    line, length = F.col("line"), F.col("length")
-    # Written once, so that lengths and letters are counted per line and not per key.
-    long = lines.select("hash", "line").where(F.length("line") >= MIN_LENGTH).distinct().withColumn("length", F.length("line"))
-    long = saved(long.withColumn("letters", letter_counts(line, length)), "long-lines")
-    index = _keys(long, edits, probe=False)
-    probes = _keys(long, edits, probe=True).select(F.col("hash").alias("other"), F.col("letters").alias("other_letters"), "key")
-    near = letters_apart(F.col("letters"), F.col("other_letters")) <= 2 * F.col("edits")
-    pairs = saved(
-        index.join(probes, (index.key == probes.key) & (F.col("hash") != F.col("other")) & near)
-        .select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b"), "edits").distinct(),
-        "line-pairs",
-    )
-    wanted = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
-    counts = {f"letters{k}": letter_counts(line, length, more) for k, more in enumerate(MORE_LETTERS)} | {"letters": F.col("letters")}
-    texts = saved(long.join(wanted, "hash", "left_semi").select("hash", "line", *[c.alias(n) for n, c in counts.items()]), "line-texts")
-    # Counts first: most pairs of a large group of copies end there, and their texts need not be sent.
-    counted = pairs.join(texts.select(F.col("hash").alias("a"), *[F.col(n).alias(f"{n}_a") for n in counts]), "a").join(
-        texts.select(F.col("hash").alias("b"), *[F.col(n).alias(f"{n}_b") for n in counts]), "b"
-    )
-    apart = reduce(lambda x, y: x + y, [letters_apart(F.col(f"{n}_a"), F.col(f"{n}_b")) for n in counts])
-    both = counted.where(apart <= 2 * F.col("edits")).select("a", "b", "edits").join(
-        texts.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a"
-    ).join(texts.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b")
-    return both.where(within_edits(F.col("line_a"), F.col("line_b"), F.col("edits"))).select("a", "b")
+    long = lines.where(F.col("length") >= min(edits))
+    keys = _keys(long, edits)
+    firsts = keys.where("indexed").groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    met = saved(keys.join(firsts, "key").where("node != first OR first != last"), "line-segments")
+    near = saved(_verified(met.where("node != first").select(*_pairs(F.col("node"), F.col("first"))).distinct(), long), "line-links")
+
+    # What is left: lines at one segment that are not joined yet.
+    joined = met.where("first != last").join(connected_components(near), "node", "left").withColumn("group", F.coalesce("component", "node"))
+    apart = joined.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most").select("key")
+    open_ = saved(joined.join(apart, "key", "left_semi").select("key", "node", "edits", "indexed", "first", "group"), "line-segments")
+    others = open_.select("key", F.col("node").alias("other"), F.col("group").alias("other_group"))
+    pairs = open_.where("indexed AND node != first").join(others, "key").where("group != other_group")
+    return near.unionByName(_verified(pairs.select(*_pairs(F.col("node"), F.col("other"))).distinct(), long))
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int | None = None) -> DataFrame:
-    """``<id_col>, text_key, n_lines, repeats, classes`` for every distinct row.
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: dict[int, int] | None = None) -> DataFrame:
+    """``<id_col>, text_key, n_lines, repeats`` for every distinct row.
 
     ``repeats`` holds the positions of lines that repeat an earlier one, which is one in a document
-    of smaller id or further up. Lines are linked as in :func:`similar_lines`, and a chain of links
-    makes a class; its first line is no repeat. Lines without a word are not counted. ``text_key`` is a hash of
+    of smaller id or further up. Lines repeat each other if few words differ, by default as many as :data:`EDITS` says, and a
+    chain of such lines makes a class; its first line is no repeat. Lines with fewer words than these must be equal character by
+    character, as signs can carry their meaning. Lines of white space are not counted. ``text_key`` is a hash of
     id and text. A NULL text has no lines; a NULL id comes first. Rows equal in id and text give one row.
     """
+    edits = edits or EDITS
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), text_key(id_col, text_col).alias("text_key"))
     lines = rows.select("id", "text_key", F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(
         F.btrim("line", F.lit(" \t\v\f\r")) != ""
-    ).withColumn("hash", F.xxhash64("line"))
-    groups = connected_components(saved(similar_lines(lines.select("hash", "line"), edits), "line-links"))
-    placed = saved(lines.select("id", "text_key", "pos", "hash"), "lines").distinct()
-    placed = placed.join(groups, placed.hash == groups.node, "left").select(
-        "id", "text_key", "pos", F.coalesce("component", "hash").alias("class")
     )
+
+    def of(words: Column) -> Column:
+        long = F.size(words) >= min(edits)
+        return F.struct(
+            F.when(long, F.xxhash64(words)).otherwise(F.xxhash64("line")).alias("node"),
+            F.size(words).alias("length"), F.when(long, coded(words)).alias("code"),
+        )
+
+    # The transform binds the words, so that each line is split once.
+    lines = saved(lines.select("id", "text_key", "pos", F.transform(F.array(words(F.col("line"))), of)[0].alias("of")).select("id", "text_key", "pos", "of.*"), "lines")
+    distinct = saved(lines.where("code IS NOT NULL").groupBy("node").agg(F.first("length").alias("length"), F.first("code").alias("code")), "distinct-lines")
+    groups = connected_components(similar_lines(distinct, edits))
+    placed = lines.select("id", "text_key", "pos", "node").distinct()
+    placed = placed.join(groups, "node", "left").select("id", "text_key", "pos", F.coalesce("component", "node").alias("class"))
     firsts = placed.groupBy("class").agg(F.min(F.struct("id", "pos")).alias("first"))
     marked = placed.join(firsts, "class").groupBy("text_key").agg(
         F.count("*").alias("n_lines"),
@@ -146,7 +155,7 @@ def text_key(id_col: str, text_col: str) -> Column:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars", edits: int | None = None
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars", edits: dict[int, int] | None = None
 ) -> DataFrame:
     """All rows, without the lines that repeat an earlier one; other columns as given.
 

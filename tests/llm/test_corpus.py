@@ -204,41 +204,56 @@ def edit_distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("edits", [1, 2])
+def classes(pairs, n):
+    """The smallest member of each one's class, by a plain search."""
+    first = list(range(n))
+    changed = True
+    while changed:
+        changed = False
+        for i, j in pairs:
+            if first[i] != first[j]:
+                first[i] = first[j] = min(first[i], first[j])
+                changed = True
+    return first
+
+
+@pytest.mark.parametrize("edits", [{6: 1}, {6: 2}, lines.EDITS])
 def test_similar_lines_equal_all_edit_distances(spark, edits):
     r = random.Random(8)
     found = []
-    for _ in range(40):
-        line = "".join(r.choice("abcdeé ") for _ in range(r.randint(lines.MIN_LENGTH + 4, 60)))
-        for _ in range(4):
+    for n in [*range(6, 24), *range(6, 16), 31, 33, 39, 60, 119, 124, 200]:
+        line = [r.choice("abcdefgh") for _ in range(n)]
+        for _ in range(8):
             other = list(line)
-            for _ in range(r.randint(0, 4)):
-                at = r.randrange(len(other))
-                other[at : at + r.randint(0, 1)] = r.choice(["", "a", "é", "x"])
-            found.append("".join(other))
-    found = sorted(set(found))
-    table = spark.createDataFrame([(i, x) for i, x in enumerate(found)], "hash long, line string")
+            for _ in range(min(r.randint(0, 6), r.randint(0, 4))):
+                at = r.randrange(len(other) + 1)
+                other[at : at + r.randint(0, 1)] = r.choice([[], ["a"], ["é"], ["new"]])
+            found.append(other)
+    found = sorted({tuple(x) for x in found if len(x) >= 6})
+
+    def allowed(*pair):
+        return max(n for start, n in edits.items() if start <= min(map(len, pair)))
+
+    close = [(i, j) for i, j in itertools.combinations(range(len(found)), 2) if abs(len(found[i]) - len(found[j])) <= 4]
+    close = [(i, j) for i, j in close if edit_distance(found[i], found[j]) <= allowed(found[i], found[j])]
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(found)], "node long, line string").select(
+        "node", F.size(lines.words(F.col("line"))).alias("length"), lines.coded(lines.words(F.col("line"))).alias("code")
+    )
     pairs = {(x.a, x.b) for x in lines.similar_lines(table, edits).collect()}
-    assert pairs == {(i, j) for i, j in itertools.combinations(range(len(found)), 2) if edit_distance(found[i], found[j]) <= edits} and pairs
+    assert pairs <= set(close) and len(pairs) > 50
+    assert classes(pairs, len(found)) == classes(close, len(found))
 
 
-def test_longer_lines_may_differ_in_a_word(spark):
-    r = random.Random(12)
-    found = []
-    for n in (24, 29, 37, 39, 41, 62, 66, 95, 99, 127, 131, 158, 240, 700):
-        line = "".join(r.choice("abcdefgh ") for _ in range(n))
-        for _ in range(12):
-            at, gone = r.randrange(n), r.randint(0, 12)
-            found.append(line[:at] + "".join(r.choice("abcdefgh") for _ in range(r.randint(0, 12))) + line[at + gone :])
-    found = sorted({x for x in found if len(x) >= lines.MIN_LENGTH})
+def test_words_of_lines(spark):
+    rows = [("It's  5 o'CLOCK, «ÉTÉ» --",), ("日本語のテキスト",), ("... !",), ("",), (None,)]
+    found = spark.createDataFrame(rows, "line string").select(lines.words(F.col("line")).alias("words")).collect()
+    assert [x.words for x in found] == [["it", "s", "5", "o", "clock", "été"], list("日本語のテキスト"), [], [], None]
 
-    def allowed(*pair):
-        return max(n for start, n in lines.EDITS.items() if start <= min(map(len, pair)))
 
-    table = spark.createDataFrame(list(enumerate(found)), "hash long, line string")
-    pairs = {(x.a, x.b) for x in lines.similar_lines(table).collect()}
-    close = [(i, j) for i, j in itertools.combinations(range(len(found)), 2) if abs(len(found[i]) - len(found[j])) <= 10]
-    assert pairs == {(i, j) for i, j in close if edit_distance(found[i], found[j]) <= allowed(found[i], found[j])} and len(pairs) > 100
+def test_short_lines_repeat_only_when_equal(spark):
+    table = spark.createDataFrame([(1, "a = b;\n}\n{"), (2, "a + b;\n}\n]"), (3, "A = b;\n\u3000")], "doc_id long, text string")
+    found = {x.doc_id: (x.n_lines, x.repeats) for x in lines.repeated_lines(table).collect()}
+    assert found == {1: (3, []), 2: (3, [1]), 3: (2, [])}
 
 
 def test_repeated_lines_go(spark, docs, empty):
