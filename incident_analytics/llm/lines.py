@@ -23,8 +23,6 @@ from incident_analytics.operators.components import connected_components
 #: The words that may differ, from each number of words on; of two lines the shorter one decides. Shorter lines
 #: repeat only when they are equal.
 EDITS = {6: 1, 12: 2, 20: 3, 32: 4}
-#: From this number of words on, longer segments find no fewer wrong pairs.
-LAST_BAND = 120
 #: Scripts written without spaces between words: each of their characters counts as a word.
 UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
@@ -37,28 +35,31 @@ def words(line: Column) -> Column:
 
 
 def coded(words: Column) -> Column:
-    """A text with one character for each word, the same for equal words; two words share one once in a million times."""
-    def code(word: Column) -> Column:  # ten bits of each half of a surrogate pair
-        return F.hex(F.xxhash64(word).bitwiseAND(F.lit(0x03FF03FF)) + F.lit(0xD800DC00))
+    """Two bytes for each word, the same for equal words: a UTF-16 text with one character for each.
 
-    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
+    Two words share a character once in 50,000 times; then one word more may differ.
+    """
+    def code(word: Column) -> Column:  # from U+1000 on, below the surrogates
+        return F.hex(F.pmod(F.xxhash64(word), F.lit(50_000)) + 0x1000)
+
+    return F.unhex(F.array_join(F.transform(words, code), ""))
 
 
 def length_bands(edits: dict[int, int]) -> list[tuple[int, int, int, int]]:
     """Each band's first length, the next one's, its edits and its segments' length."""
-    # Narrow bands, as the shortest line of a band limits its segments; those of the last one are long enough.
-    start = min(edits)
-    starts = {*edits}
-    while start < LAST_BAND:
-        starts.add(start)
-        start = min([max(start + 1, start * 5 // 4), *[x for x in edits if x > start]])
-    ends = [*sorted(starts)[1:], 2**31 - 1 - max(edits.values())]
-    found = [(start, end, edits[max(x for x in edits if x <= start)]) for start, end in zip(sorted(starts), ends)]
+    longest = max(edits)
+    # The shortest line of a band limits its segments, so long lines have bands of their own.
+    starts = sorted({*edits, 2 * longest, 4 * longest})
+    ends = [*starts[1:], 2**31 - 1 - max(edits.values())]
+    found = [(start, end, edits[max(x for x in edits if x <= start)]) for start, end in zip(starts, ends)]
     return [(start, end, n, start // (n + 1)) for start, end, n in found]
 
 
 def _keys(lines: DataFrame, edits: dict[int, int]) -> DataFrame:
-    """A row ``node, edits, indexed, key`` for each place of a line where a similar line's segment can be; its own segments are ``indexed``."""
+    """A row ``key, node, edits`` for each place of a line where a similar line's segment can be.
+
+    ``edits`` is negative where it is no segment of the line itself, so where the line only probes the index.
+    """
     bands = []
     for start, end, n, size in length_bands(edits):
         places = []
@@ -69,12 +70,13 @@ def _keys(lines: DataFrame, edits: dict[int, int]) -> DataFrame:
         # A line can also be similar to one of the band below.
         bands.append(f"struct({start} AS start, {end} AS end, {n} AS edits, {size} AS size, array({', '.join(places)}) AS places)")
     near = F.filter(F.expr(f"array({', '.join(bands)})"), lambda b: (b["start"] <= F.col("length")) & (F.col("length") < b["end"] + b["edits"]))
-    placed = lines.select("node", "length", "code", F.explode(near).alias("band")).select(
+    placed = lines.select("node", "length", F.decode("code", "UTF-16BE").alias("code"), F.explode(near).alias("band")).select(
         "node", "length", "code", "band.start", "band.end", "band.edits", "band.size", F.explode("band.places").alias("place")
     )
+    own = F.col("place.own") & (F.col("length") < F.col("end"))
     return placed.select(
-        "node", F.col("edits").cast("tinyint").alias("edits"), (F.col("place.own") & (F.col("length") < F.col("end"))).alias("indexed"),
         F.xxhash64("start", "place.i", F.substring("code", F.col("place.at"), F.col("size"))).alias("key"),
+        "node", F.when(own, F.col("edits")).otherwise(-F.col("edits")).cast("tinyint").alias("edits"),
     )
 
 
@@ -83,11 +85,12 @@ def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     both = pairs.join(lines.select(F.col("node").alias("a"), F.col("code").alias("code_a")), "a").join(
         lines.select(F.col("node").alias("b"), F.col("code").alias("code_b")), "b"
     )
-    return both.where(F.call_function("levenshtein", "code_a", "code_b", F.col("edits").cast("int")) >= 0).select("a", "b")
+    texts = [F.decode(c, "UTF-16BE") for c in ("code_a", "code_b")]
+    return both.where(F.call_function("levenshtein", *texts, F.col("edits").cast("int")) >= 0).select("a", "b")
 
 
 def _pairs(a: Column, b: Column) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), F.col("edits")]
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), F.abs("edits").alias("edits")]
 
 
 def similar_lines(lines: DataFrame, edits: dict[int, int]) -> DataFrame:
@@ -97,17 +100,19 @@ def similar_lines(lines: DataFrame, edits: dict[int, int]) -> DataFrame:
     ``edits`` gives the words that may differ from each number of words on. Lines with fewer words have no links.
     """
     long = lines.where(F.col("length") >= min(edits))
-    keys = _keys(long, edits)
-    firsts = keys.where("indexed").groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    # Spread once, for the groups and for the join with them.
+    keys = _keys(long, edits).repartition("key")
+    indexed = F.when(F.col("edits") > 0, F.col("node"))
+    firsts = keys.groupBy("key").agg(F.min(indexed).alias("first"), F.max(indexed).alias("last"))
     met = saved(keys.join(firsts, "key").where("node != first OR first != last"), "line-segments")
     near = saved(_verified(met.where("node != first").select(*_pairs(F.col("node"), F.col("first"))).distinct(), long), "line-links")
 
     # What is left: lines at one segment that are not joined yet.
     joined = met.where("first != last").join(connected_components(near), "node", "left").withColumn("group", F.coalesce("component", "node"))
     apart = joined.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most").select("key")
-    open_ = saved(joined.join(apart, "key", "left_semi").select("key", "node", "edits", "indexed", "first", "group"), "line-segments")
+    open_ = saved(joined.join(apart, "key", "left_semi").select("key", "node", "edits", "first", "group"), "line-segments")
     others = open_.select("key", F.col("node").alias("other"), F.col("group").alias("other_group"))
-    pairs = open_.where("indexed AND node != first").join(others, "key").where("group != other_group")
+    pairs = open_.where("edits > 0 AND node != first").join(others, "key").where("group != other_group")
     return near.unionByName(_verified(pairs.select(*_pairs(F.col("node"), F.col("other"))).distinct(), long))
 
 
