@@ -244,6 +244,30 @@ def test_similar_lines_equal_all_edit_distances(spark, edits):
     assert classes(pairs, len(found)) == classes(close, len(found))
 
 
+def joined_rows(df):
+    """The most rows that a join made when ``df`` was collected."""
+    def of(plan):
+        name = plan.nodeName()
+        inner = plan.executedPlan() if name.startswith("AdaptiveSparkPlan") else plan.plan() if "QueryStage" in name else None
+        children = [inner] if inner else [plan.children().apply(i) for i in range(plan.children().size())]
+        made = plan.metrics().apply("numOutputRows").value() if name.endswith("Join") else 0
+        return max([made, *map(of, children)])
+
+    return of(df._jdf.queryExecution().executedPlan())
+
+
+def test_lines_that_share_a_passage_are_not_all_paired(spark):
+    r = random.Random(3)
+    found = [[str(r.randrange(10**6)) for _ in range(24)] + ["the", "same", "end", "of", "many", "lines", "in", "a", "table"] for _ in range(300)]
+    found.append([*found[7][:5], "other", *found[7][6:]])
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(found)], "node long, line string").select(
+        "node", F.size(lines.words(F.col("line"))).alias("length"), lines.coded(lines.words(F.col("line"))).alias("code")
+    )
+    links = lines.similar_lines(table, lines.EDITS)
+    assert {(x.a, x.b) for x in links.collect()} == {(7, 300)}
+    assert joined_rows(links) < 2 * len(found)
+
+
 def test_words_of_lines(spark):
     rows = [("It's  5 o'CLOCK, «ÉTÉ» --",), ("日本語のテキスト",), ("... !",), ("",), (None,)]
     found = spark.createDataFrame(rows, "line string").select(lines.words(F.col("line")).alias("words")).collect()
