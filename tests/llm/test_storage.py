@@ -14,3 +14,11 @@ def test_saved_tables_stay_until_they_are_removed(spark):
     assert all(map(os.path.isdir, folders))
     assert storage.remove_saved(spark) == 2 and storage.remove_saved(spark) == 0
     assert not any(map(os.path.exists, folders))
+
+
+def test_one_table_is_removed(spark):
+    storage.remove_saved(spark)
+    one, two = storage.saved(spark.range(5), "one"), storage.saved(spark.range(3), "two")
+    folder = os.path.dirname(one.inputFiles()[0].removeprefix("file://"))
+    storage.remove(one)
+    assert not os.path.exists(folder) and two.count() == 3 and storage.remove_saved(spark) == 1
