@@ -34,11 +34,13 @@ def write_feed_files(rows: DataFrame, files: DataFrame, root: str) -> str:
     """
     spark = rows.sparkSession
     headers = files.select(F.col("file_path").alias("path"), "header_line")
-    named = headers.select("path", F.transform(cleaned_names("header_line"), F.lower).alias("names"))
     present = {h.lower(): c for h, c in COLUMN_FOR_HEADER.items() if c in rows.columns}
-    values = F.create_map(*[x for name, c in present.items() for x in (F.lit(name), F.col(c))])
-    fields = F.transform("names", lambda name: csv_field(F.element_at(values, name)))
-    lines = rows.join(broadcast_if_small(named), F.col("source_file") == F.col("path")).select("path", F.lit(1).alias("place"), F.array_join(fields, ",").alias("value"))
+    # Each header is matched with the columns once, and each value made a field once; a row then only looks its fields up.
+    known = F.array(*map(F.lit, present))
+    named = headers.select("path", F.transform(cleaned_names("header_line"), lambda name: (F.array_position(known, F.lower(name)) - 1).cast("int")).alias("places"))
+    fields = rows.select("source_file", F.array(*[csv_field(F.col(c)) for c in present.values()]).alias("fields"))
+    line = F.array_join(F.transform("places", lambda place: F.get("fields", place)), ",", "")
+    lines = fields.join(broadcast_if_small(named), F.col("source_file") == F.col("path")).select("path", F.lit(1).alias("place"), line.alias("value"))
     lines = headers.select("path", F.lit(0).alias("place"), F.col("header_line").alias("value")).unionByName(lines)
 
     fs, _ = filesystem(spark, root)

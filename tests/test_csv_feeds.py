@@ -140,3 +140,11 @@ def test_command_line_export_kpi_and_query(spark, root, scratch, capsys):
     assert main(["query", "--input", out, "SELECT count(*) AS n FROM data;"], spark=spark) == 0
     printed = capsys.readouterr().out
     assert "published 5 rows" in printed and "east-orwin" in printed and printed.endswith("\nn\n5\n")
+
+
+def test_written_values_follow_repeated_unknown_and_oddly_written_names(spark, tmp_path):
+    rows = spark.createDataFrame([("a,b", "x", "f/1-street.csv")], "crime_id string, month string, source_file string")
+    files = spark.createDataFrame([("f/1-street.csv", "MONTH,Other,crime id ,Month")], "file_path string, header_line string")
+    root = write_feed_files(rows, files, f"{tmp_path}/root")
+    with open(f"{root}/f/1-street.csv") as f:
+        assert f.read() == 'MONTH,Other,crime id ,Month\nx,,"a,b",x\n'
