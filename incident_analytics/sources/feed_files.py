@@ -17,6 +17,9 @@ from incident_analytics.operators.joins import broadcast_if_small
 from incident_analytics.sources.feeds import COLUMN_FOR_HEADER
 from incident_analytics.sources.tables import filesystem
 
+#: Rows that a task sorts and writes, and the number of tasks up to which Spark shuffles lines without holding them in memory.
+TASK_ROWS, MAX_TASKS = 250_000, 200
+
 
 def csv_field(value: Column) -> Column:
     """Text as one CSV field: NULL is empty, and quotes are put where a comma, a quote, or a line break needs them."""
@@ -24,6 +27,11 @@ def csv_field(value: Column) -> Column:
     return F.coalesce(F.when(value.rlike('[",\r\n]'), quoted).otherwise(value), F.lit(""))
 
 
+def tasks_for(rows: int, least: int) -> int:
+    """Tasks that write so many rows: more for more rows, ``least`` at the least."""
+    return max(least, min(rows // TASK_ROWS, MAX_TASKS))
+
+
 def write_feed_files(rows: DataFrame, files: DataFrame, root: str) -> str:
     """Write ``rows`` of one feed as the CSV files that ``files`` lists, under the folder ``root``. Returns ``root``.
 
@@ -47,7 +55,8 @@ def write_feed_files(rows: DataFrame, files: DataFrame, root: str) -> str:
     # A file is written by the one task that gets all its lines, in a folder whose name spells the file's path.
     written = f"{root.rstrip('/')}-{uuid.uuid4().hex}"
     spelt = F.coalesce(F.translate(F.base64(F.encode("path", "UTF-8")), "/+=\r\n", "_-"), F.lit(""))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # a fixed number, as opening files takes longer than filling them
+    # Not more tasks than needed, as opening files takes longer than filling them, but enough to sort each one's lines in memory.
+    tasks = tasks_for(rows.count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
     whole = lines.select(spelt.alias("spelt"), "place", "value").repartition(tasks, "spelt").sortWithinPartitions("spelt", "place", "value")
     whole.select("spelt", "value").write.partitionBy("spelt").text(written)
     path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

@@ -6,7 +6,7 @@ import pytest
 
 from builders import street, street_row
 from incident_analytics.plans.export import export_csv_feeds
-from incident_analytics.sources.feed_files import write_feed_files
+from incident_analytics.sources.feed_files import tasks_for, write_feed_files
 from incident_analytics.sources.feeds import OUTCOME_HEADER, STREET_HEADER, read_outcomes_csv, read_street_csv
 
 STREET_HEAD = ",".join(STREET_HEADER)
@@ -142,6 +142,10 @@ def test_command_line_export_kpi_and_query(spark, root, scratch, capsys):
     assert "published 5 rows" in printed and "east-orwin" in printed and printed.endswith("\nn\n5\n")
 
 
+def test_more_rows_are_written_by_more_tasks():
+    assert [tasks_for(n, 12) for n in (0, 1_000_000, 12_000_000, 10**9)] == [12, 12, 48, 200]
+
+
 def test_written_values_follow_repeated_unknown_and_oddly_written_names(spark, tmp_path):
     rows = spark.createDataFrame([("a,b", "x", "f/1-street.csv")], "crime_id string, month string, source_file string")
     files = spark.createDataFrame([("f/1-street.csv", "MONTH,Other,crime id ,Month")], "file_path string, header_line string")
