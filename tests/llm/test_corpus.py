@@ -420,6 +420,24 @@ def test_compressed_tokens_expand_anywhere():
         assert (token_files.expand(symbols, rules, base) == odd).all()
 
 
+@pytest.mark.parametrize("bits", [3, 17, 32])
+def test_pairs_are_counted_as_by_numpy(bits):
+    r = np.random.default_rng(bits)
+    for n in (0, 1, 5000):
+        left, right = (r.choice(r.integers(0, 1 << bits, 50, np.uint64), n) for _ in range(2))
+        pairs = left << np.uint64(32) | right
+        expected = np.unique(pairs, return_inverse=True, return_counts=True)
+        assert all(np.array_equal(a, b) for a, b in zip(token_files.counted(pairs), expected))
+
+
+def test_words_between_white_space_are_encoded_as_by_the_library():
+    path = tokenizer("word_bpe_49k.json")
+    text = "Don't stop, l'été: 50µm (naïve)\tÿes!!\r\nit's 'tis 3rd a1b2 x² ×÷ ªº end."
+    for _ in range(2):  # from the library's rules first, then from what is kept
+        ids = np.frombuffer(encoders.encoder(path).encode(text), "<u4").tolist()
+        assert ids == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_main_text(spark):
     page = (
         "<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t='</p>';</script></head><body><nav><ul><li>Menu</ul></nav>"
