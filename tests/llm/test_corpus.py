@@ -474,6 +474,56 @@ def test_versions_of_a_page_and_quotations_stay(spark):
     assert got == dict(enumerate(texts))
 
 
+@pytest.mark.parametrize("length", [1, 3, 8])
+def test_suffix_ranks_follow_the_order_of_suffixes(length):
+    r = random.Random(length)
+    texts = [" ".join(r.choice("abc") for _ in range(r.randint(1, 30))) for _ in range(20)]
+    words, text, rank = pages.suffix_ranks(texts, length)
+    suffixes = [t.split(" ")[k : k + length] for t in texts for k in range(len(t.split(" ")))]
+    assert words == [s[0] for s in suffixes] and text.tolist() == [k for k, t in enumerate(texts) for _ in t.split(" ")]
+    long = [k for k, s in enumerate(suffixes) if len(s) == length]
+    assert sorted(long, key=lambda k: (suffixes[k], k)) == sorted(long, key=lambda k: (rank[k], k))
+    assert len({rank[k] for k in long}) == len({tuple(suffixes[k]) for k in long}) and not any(rank[k] for k in range(len(words)) if len(suffixes[k]) < length)
+
+
+@pytest.mark.parametrize("chunk_bytes", [pages.CHUNK_BYTES, 3000])
+def test_boilerplate_is_what_many_pages_of_a_host_hold_outside_articles(spark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(pages, "CHUNK_BYTES", chunk_bytes)
+    r = random.Random(3)
+
+    def words(n):
+        return " ".join("".join(r.choice("abcdefghij") for _ in range(6)) for _ in range(n))
+
+    menus, notice, refrain = [words(r.randint(8, 14)) for _ in range(4)], words(10), words(12)
+    rows, around, own = [], [], {}
+    for i in range(60):
+        host, menu, body = i % 2, menus[r.randrange(4)], words(60)
+        if i % 5:  # an article keeps what it holds, also a refrain that all articles share
+            rows.append((i, f"http://h{host}.example/{i}", f"<nav>{menu}</nav><article><p>{body}</p><p>{refrain}</p></article><footer>{notice}</footer>"))
+            around.append((host, False, [menu, notice]))
+            own[i] = f"{body} {refrain}"
+        else:
+            shown = f"{menu} {body} {notice if i % 3 else refrain}"
+            rows.append((i, f"http://h{host}.example/{i}", f"<div>{menu}</div><p>{body}</p><div>{notice if i % 3 else refrain}</div>"))
+            around.append((host, True, [shown]))
+
+    def runs(texts):
+        return {tuple(w[k : k + pages.RUN]) for w in (t.split() for t in texts) for k in range(len(w) - pages.RUN + 1)}
+
+    for i, (host, is_open, texts) in enumerate(around):
+        if is_open:
+            common = set()
+            for some in ([t for h, _, t in around if h == host], [t for h, o, t in around if h == host and o]):
+                held = collections.Counter(run for t in some for run in runs(t))
+                common |= {run for run, n in held.items() if n >= max(pages.MIN_PAGES, pages.MIN_PAGE_SHARE * len(some))}
+            shown = texts[0].split()
+            gone = {k + j for k in range(len(shown)) if tuple(shown[k : k + pages.RUN]) in common for j in range(pages.RUN)}
+            own[i] = " ".join(w for k, w in enumerate(shown) if k not in gone)
+    found = pages.main_text(spark.createDataFrame(rows + rows[:3], "page_id long, url string, html string")).collect()
+    assert collections.Counter(x.page_id for x in found) == collections.Counter([*range(60), 0, 1, 2])
+    assert {x.page_id: x.text for x in found} == own
+
+
 def test_stages_keep_columns_and_clean_documents(spark, data_root):
     import corpus_pipeline
 
