@@ -438,6 +438,22 @@ def test_words_between_white_space_are_encoded_as_by_the_library():
         assert ids == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
+def test_texts_share_the_encoding_of_their_words(monkeypatch):
+    path, sent = tokenizer("word_bpe_49k.json"), []
+    fast, library = encoders.Encoder(path), Tokenizer.from_file(path)
+
+    class Counting:
+        def encode_to_numpy(self, text, kept=fast.encoding):
+            sent.append(text)
+            return kept.encode_to_numpy(text)
+
+    monkeypatch.setattr(fast, "encoding", Counting())
+    texts = ["", " \n", "It's a red, red rose.", "中文 <|endoftext|> a", " a\trose... is\r\n(a) ROSE ", "x1y22"] * 40
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in fast.encode_all(texts)]
+    assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert sum(map(len, sent)) < 100 and list(fast.encode_all([])) == []
+
+
 def test_main_text(spark):
     page = (
         "<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t='</p>';</script></head><body><nav><ul><li>Menu</ul></nav>"
