@@ -64,6 +64,19 @@ def test_equals_plain_loops(spark, head_size, monkeypatch):
     assert collections.Counter(map(tuple, found.collect())) == plain(rows)
 
 
+def test_only_words_with_unusual_characters_go_to_the_slower_library():
+    tool, asked = alignment.Aligner(tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")), []
+
+    class Recording:
+        def encode(self, text, kept=tool.a, **options):
+            asked.append(text)
+            return kept.encode(text, **options)
+
+    tool.a = Recording()
+    found = list(tool.texts(["don't stop, <|endoftext|> naïve", "a 中文 rose"]))
+    assert asked == [" 中文"] and all(numbers[0] for numbers, *_ in found)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.align_corpus(empty, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")).count() == 0
